@@ -98,7 +98,7 @@ class RawTables:
     @cached_property
     def keyed_mentions(self) -> DataFrame:
         """Mention pairs that still carry the article's key and provenance."""
-        return mentions.match_mentions(self.article_rows, self.drugs)
+        return mentions.match_mentions(self.article_rows, self.drugs, "article_key")
 
     @property
     def mentions(self) -> DataFrame:

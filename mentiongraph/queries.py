@@ -376,7 +376,7 @@ def graph_change_capture(spark: SparkSession, tables_dir: str,
     cut = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp")
     arts = t.article_rows
     before = graph_ops.build_graph(
-        mention_ops.match_mentions(arts.where(F.col("arrived_at") < cut), t.drugs)
+        mention_ops.match_mentions(arts.where(F.col("arrived_at") < cut), t.drugs, "article_key")
         .select(*mention_ops.MENTION_COLUMNS))
     after = graph_ops.build_graph(t.mentions)
     return cdc.graph_changes(before, after)

@@ -125,3 +125,65 @@ def sales_anomalies(sales: DataFrame, products: DataFrame) -> DataFrame:
                .agg(F.sum(F.col("_n") - 1).alias("rows"))
                .select("year", F.lit("repeated_row").alias("issue"), "rows"))
     return row_issues.unionByName(repeats).where(F.col("rows") > 0)
+
+
+# Reference SQL (DuckDB, over views named shop_tx and product_nomenclature)
+# stating what the reports above return for their default years.
+
+DAILY_REVENUE_2019_SQL = """
+SELECT strftime(d, '%d/%m/%Y') AS date, ventes FROM (
+  SELECT date AS d, CAST(SUM(prod_price * prod_qty) AS DECIMAL(33,2)) AS ventes
+  FROM shop_tx WHERE date >= DATE '2019-01-01' AND date < DATE '2020-01-01'
+  GROUP BY date) ORDER BY d
+"""
+
+SALES_WITH_PRODUCT_TYPE_SQL = """
+SELECT s.date, s.client_id, s.prod_id, p.product_type,
+       CAST(s.prod_price * s.prod_qty AS DECIMAL(23,2)) AS amount
+FROM shop_tx s JOIN product_nomenclature p ON s.prod_id = p.product_id
+"""
+
+CLIENT_REVENUE_BY_TYPE_2020_SQL = """
+SELECT s.client_id,
+  CAST(COALESCE(SUM(CASE WHEN p.product_type = 'MEUBLE' THEN s.prod_price * s.prod_qty END), 0)
+       AS DECIMAL(33,2)) AS ventes_meuble,
+  CAST(COALESCE(SUM(CASE WHEN p.product_type = 'DECO' THEN s.prod_price * s.prod_qty END), 0)
+       AS DECIMAL(33,2)) AS ventes_deco
+FROM shop_tx s JOIN product_nomenclature p ON s.prod_id = p.product_id
+WHERE s.date >= DATE '2020-01-01' AND s.date < DATE '2021-01-01'
+GROUP BY s.client_id
+"""
+
+CLIENT_REVENUE_ALL_TYPES_2020_SQL = """
+SELECT s.client_id, p.product_type,
+  CAST(COALESCE(SUM(s.prod_price * s.prod_qty), 0) AS DECIMAL(33,2)) AS revenue,
+  COUNT(*) AS lines
+FROM shop_tx s JOIN product_nomenclature p ON s.prod_id = p.product_id
+WHERE s.date >= DATE '2020-01-01' AND s.date < DATE '2021-01-01'
+GROUP BY s.client_id, p.product_type
+"""
+
+DAILY_REVENUE_BY_TYPE_2019_SQL = """
+SELECT s.date, p.product_type,
+  CAST(COALESCE(SUM(s.prod_price * s.prod_qty), 0) AS DECIMAL(33,2)) AS revenue,
+  COUNT(*) AS lines
+FROM shop_tx s JOIN product_nomenclature p ON s.prod_id = p.product_id
+WHERE s.date >= DATE '2019-01-01' AND s.date < DATE '2020-01-01'
+GROUP BY s.date, p.product_type
+"""
+
+UNKNOWN_PRODUCT_SALES_SQL = """
+SELECT s.prod_id, COUNT(*) AS lines,
+  CAST(COALESCE(SUM(s.prod_price * s.prod_qty), 0) AS DECIMAL(33,2)) AS revenue,
+  MIN(s.date) AS first_date, MAX(s.date) AS last_date
+FROM shop_tx s
+WHERE NOT EXISTS (SELECT 1 FROM product_nomenclature p WHERE p.product_id = s.prod_id)
+GROUP BY s.prod_id
+"""
+
+DUPLICATE_PRODUCT_IDS_SQL = """
+SELECT product_id, COUNT(*) AS rows, COUNT(DISTINCT product_type) AS distinct_types,
+  BOOL_OR(product_type IS NULL) AS has_null_type
+FROM product_nomenclature WHERE product_id IS NOT NULL
+GROUP BY product_id HAVING COUNT(*) >= 2
+"""

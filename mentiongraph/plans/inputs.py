@@ -22,6 +22,26 @@ DEFAULT_RUN_TS = dt.datetime(2025, 1, 1, 0, 0, 0)
 ARTICLE_OUTPUT = ("date", "journal_title", "article_title", "id")
 
 
+#: Article source tag of each typed article table.
+SOURCE_OF_TABLE = {"clinical_trials": "trial", "csv_pubmed": "pubmed", "json_pubmed": "pubmed"}
+
+
+def keyed_articles(classified: DataFrame, table: str) -> DataFrame:
+    """Accepted rows of a classified article source, keyed by where they came from.
+
+    ``table`` is clinical_trials or csv_pubmed (CSV lines, keyed by table and
+    line id) or json_pubmed (keyed by file id and element position).
+    """
+    if table == "json_pubmed":
+        key = F.concat_ws(":", F.lit(table), F.col("file_id").cast("string"),
+                          F.col("element_pos").cast("string"))
+    else:
+        key = F.concat(F.lit(table + ":"), F.col("line_id").cast("string"))
+    return (classified.where(F.col("outcome") == ingest.ACCEPTED)
+            .select(F.lit(SOURCE_OF_TABLE[table]).alias("source"), key.alias("article_key"),
+                    "path", "arrived_at", *ARTICLE_OUTPUT))
+
+
 class RawTables:
     """Classified and accepted views over one folder of raw tables."""
 
@@ -81,19 +101,9 @@ class RawTables:
         ``article_key`` identifies the loaded row (table and line, or file and
         element), so repeated rows stay distinct articles.
         """
-        cols = ["path", "arrived_at", *ARTICLE_OUTPUT]
-
-        def rows(df: DataFrame, source: str, key) -> DataFrame:
-            return (df.where(F.col("outcome") == ingest.ACCEPTED)
-                    .select(F.lit(source).alias("source"), key.alias("article_key"), *cols))
-
-        return (rows(self.trial_lines, "trial",
-                     F.concat(F.lit("clinical_trials:"), F.col("line_id").cast("string")))
-                .unionByName(rows(self.pubmed_lines, "pubmed",
-                                  F.concat(F.lit("csv_pubmed:"), F.col("line_id").cast("string"))))
-                .unionByName(rows(self.pubmed_files, "pubmed",
-                                  F.concat_ws(":", F.lit("json_pubmed"), F.col("file_id").cast("string"),
-                                              F.col("element_pos").cast("string")))))
+        return (keyed_articles(self.trial_lines, "clinical_trials")
+                .unionByName(keyed_articles(self.pubmed_lines, "csv_pubmed"))
+                .unionByName(keyed_articles(self.pubmed_files, "json_pubmed")))
 
     @cached_property
     def keyed_mentions(self) -> DataFrame:

@@ -12,12 +12,13 @@ is found by scanning from its start, which makes cutting every position of a
 long title quadratic, while a byte offset is direct.  For valid UTF-8 a name
 occurs in a title as characters exactly when it occurs as bytes.
 
-The exploded rows carry only the article's key, the byte position and the
-substring, so their size does not grow with the title.  A broadcast equi-join
-on the substring finds the candidates; a join back to the articles on their
-key confirms each candidate: only the candidate at the first occurrence of the
-whole name is kept, so every (name, article row) match appears exactly once.
-The work per title grows with its length, not with the dictionary.
+The explosion, the broadcast hash join on the gram and the confirmation are
+fused into one whole-stage-generated stage: carried columns stay references
+into the input row, and only confirmed matches are materialised.  The
+confirmation keeps the candidate at the first occurrence of the whole name,
+so every (name, article row) match appears exactly once, and there is no
+shuffle at all.  The work per title grows with its length, not with the
+dictionary.
 """
 
 from __future__ import annotations
@@ -46,17 +47,16 @@ def tag_articles(trials: DataFrame, pubmed: DataFrame) -> DataFrame:
             .unionByName(pubmed.select(F.lit("pubmed").alias("source"), *cols)))
 
 
-def _title_grams(titled: DataFrame, key: str, lengths: list[int]) -> DataFrame:
-    """One narrow row per (article key, byte position, key length).
+def _title_grams(titled: DataFrame, lengths: list[int]) -> DataFrame:
+    """One row per (article row, byte position, key length) with its gram ``_key``.
 
     ``explode`` and binary ``substr`` are compiled by whole-stage code
-    generation; only ``key``, ``_pos`` and the substring ``_key`` are output.
+    generation; a binary offset is direct, unlike a character offset.
     """
-    with_n = titled.select(key, "_title_b",
-                           F.explode(F.array(*[F.lit(x) for x in lengths])).alias("_n"))
+    with_n = titled.select("*", F.explode(F.array(*[F.lit(x) for x in lengths])).alias("_n"))
     last = F.greatest(F.length("_title_b") - F.col("_n") + 1, F.lit(1))
-    with_pos = with_n.select(key, "_title_b", "_n", F.explode(F.sequence(F.lit(1), last)).alias("_pos"))
-    return with_pos.select(key, "_pos", F.col("_title_b").substr(F.col("_pos"), F.col("_n")).alias("_key"))
+    with_pos = with_n.select("*", F.explode(F.sequence(F.lit(1), last)).alias("_pos"))
+    return with_pos.withColumn("_key", F.col("_title_b").substr(F.col("_pos"), F.col("_n")))
 
 
 def _first_byte_position(text: str, part: str):
@@ -66,31 +66,14 @@ def _first_byte_position(text: str, part: str):
     return F.when(at > 0, before + 1).otherwise(F.lit(0))
 
 
-def _with_row_key(articles: DataFrame) -> tuple[DataFrame, str, str]:
-    """Distinct article rows with their multiplicity and a 128-bit content key.
-
-    Identical rows match identically, so each distinct row is matched once
-    and its matches are repeated by its multiplicity afterwards.  The key is
-    two independent 64-bit hashes of the whole row.
-    """
-    cols = articles.columns
-    distinct = articles.groupBy(*cols).agg(F.count(F.lit(1)).alias("_mult"))
-    keyed = distinct.withColumn(
-        "_row_key", F.concat_ws(":", F.xxhash64(*cols).cast("string"),
-                                F.xxhash64(F.lit("row"), *cols).cast("string")))
-    return keyed, "_row_key", "_mult"
-
-
-def match_mentions(articles: DataFrame, drugs: DataFrame, key: str | None = None,
-                   gram: int = GRAM, broadcast_max: int = BROADCAST_MAX_DRUGS) -> DataFrame:
+def match_mentions(articles: DataFrame, drugs: DataFrame, gram: int = GRAM,
+                   broadcast_max: int = BROADCAST_MAX_DRUGS) -> DataFrame:
     """One row per (drug pair, article row) whose title contains the name.
 
-    ``articles`` needs ``article_title`` (other columns are carried); ``key``
-    names a column unique per article row, or is ``None`` when rows have no
-    key (identical rows are then matched once and repeated).  ``drugs`` needs
-    ``atccode`` and ``drug`` and is deduplicated here.  NULL or empty names and
-    titles never match.  Repeated article rows give repeated pairs; a name
-    found twice in a title gives one row.
+    ``articles`` needs ``article_title`` (other columns are carried);
+    ``drugs`` needs ``atccode`` and ``drug`` and is deduplicated here.  NULL or
+    empty names and titles never match.  Repeated article rows give repeated
+    pairs; a name found twice in a title gives one row.
     """
     names = (dictionary(drugs)
              .where(F.length("drug") > 0)
@@ -104,28 +87,19 @@ def match_mentions(articles: DataFrame, drugs: DataFrame, key: str | None = None
     carried = list(articles.columns)
     if not lengths:
         return _empty_mentions(articles)
-    titled = articles.where(F.length("article_title") > 0)
-    mult = None
-    if key is None:
-        titled, key, mult = _with_row_key(titled)
-    titled = (titled.withColumn("_title_lc", F.lower("article_title"))
+    titled = (articles.where(F.length("article_title") > 0)
+              .withColumn("_title_lc", F.lower("article_title"))
               .withColumn("_title_b", F.col("_title_lc").cast("binary")))
     side = names.select("atccode", "drug", "_drug_lc", F.col("_key").alias("_name_key"))
     if stats["n"] <= broadcast_max:
         side = F.broadcast(side)
-    candidates = (_title_grams(titled, key, lengths)
-                  .join(side, F.col("_key") == F.col("_name_key"))
-                  .select(F.col(key).alias("_cand_key"), "_pos", "atccode", "drug", "_drug_lc"))
     # The first occurrence of the whole name exists exactly when the title
-    # contains the name, and only once per title.
-    confirmed = titled.drop("_title_b").join(
-        candidates,
-        (F.col(key) == F.col("_cand_key"))
-        & (_first_byte_position("_title_lc", "_drug_lc") == F.col("_pos")))
-    if mult is not None:
-        confirmed = confirmed.withColumn(
-            "_copy", F.explode(F.array_repeat(F.lit(True), F.col(mult).cast("int"))))
-    return confirmed.select(*carried, "atccode", "drug")
+    # contains the name, and only once per title.  The test reads the name's
+    # column, so it runs on join candidates only.
+    first_occurrence = _first_byte_position("_title_lc", "_drug_lc") == F.col("_pos")
+    joined = _title_grams(titled, lengths).join(
+        side, (F.col("_key") == F.col("_name_key")) & first_occurrence)
+    return joined.select(*carried, "atccode", "drug")
 
 
 def _empty_mentions(articles: DataFrame) -> DataFrame:
@@ -137,5 +111,5 @@ def _empty_mentions(articles: DataFrame) -> DataFrame:
 
 def mention_pairs(trials: DataFrame, pubmed: DataFrame, drugs: DataFrame, **kw) -> DataFrame:
     """The flat mention table over trials (``trial``) and publications (``pubmed``)."""
-    matched = match_mentions(tag_articles(trials, pubmed), drugs, None, **kw)
+    matched = match_mentions(tag_articles(trials, pubmed), drugs, **kw)
     return matched.select(*MENTION_COLUMNS)

@@ -18,20 +18,34 @@ def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(tables_dir, f"{name}.parquet"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before CPU-heavy parsing when the scan is narrow.
+
+    A small table stored as one row group scans as a single task.  Only when
+    the scan has fewer partitions than the cluster's default parallelism are
+    the rows redistributed; large inputs already have enough splits and are
+    left as they are, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def drug_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw(spark, tables_dir, "drug_csv_lines")
 
 
 def trial_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_raw(spark, tables_dir, "trial_csv_lines")
+    return spread(read_raw(spark, tables_dir, "trial_csv_lines"))
 
 
 def pubmed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_raw(spark, tables_dir, "pubmed_csv_lines")
+    return spread(read_raw(spark, tables_dir, "pubmed_csv_lines"))
 
 
 def pubmed_json_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_raw(spark, tables_dir, "pubmed_json_files")
+    return spread(read_raw(spark, tables_dir, "pubmed_json_files"))
 
 
 def sales(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,12 +49,11 @@ def _rows(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-def test_matches_brute_force_with_and_without_key(spark):
+def test_matches_brute_force(spark):
     drugs, arts = _frames(spark)
     cols = ["k", "atccode", "drug"]
     want = _rows(_brute(arts, drugs), cols)
-    assert _rows(mentions.match_mentions(arts, drugs, "article_key"), cols) == want
-    assert _rows(mentions.match_mentions(arts.drop("article_key"), drugs, None), cols) == want
+    assert _rows(mentions.match_mentions(arts, drugs), cols) == want
     assert (1, "A02", "Diphen") in want and (2, "A02", "Diphen") in want
     assert not any(r[0] == 2 and r[1] == "B01" for r in want)
 
@@ -62,24 +61,24 @@ def test_matches_brute_force_with_and_without_key(spark):
 def test_repeated_rows_repeat_pairs_and_name_twice_counts_once(spark):
     drugs, arts = _frames(spark)
     dup = arts.drop("article_key").unionByName(arts.where("k = 5").drop("article_key"))
-    got = mentions.match_mentions(dup, drugs, None)
+    got = mentions.match_mentions(dup, drugs)
     atro = got.where("k = 5 and drug = 'Atropine'").groupBy("atccode").count().collect()
     assert sorted((r["atccode"], r["count"]) for r in atro) == [("C02", 2), ("C03", 2)]
 
 
 def test_case_of_title_or_name_does_not_change_rows(spark):
     drugs, arts = _frames(spark)
-    base = _rows(mentions.match_mentions(arts, drugs, "article_key"), ["k", "atccode"])
+    base = _rows(mentions.match_mentions(arts, drugs), ["k", "atccode"])
     upper = mentions.match_mentions(arts.withColumn("article_title", F.upper("article_title")),
-                                    drugs.withColumn("drug", F.lower("drug")), "article_key")
+                                    drugs.withColumn("drug", F.lower("drug")))
     assert _rows(upper, ["k", "atccode"]) == base
 
 
 def test_shuffled_dictionary_broadcast_off_gives_same_rows(spark):
     drugs, arts = _frames(spark)
     cols = ["k", "atccode", "drug"]
-    want = _rows(mentions.match_mentions(arts, drugs, "article_key"), cols)
-    got = mentions.match_mentions(arts.repartition(3), drugs.repartition(2), "article_key",
+    want = _rows(mentions.match_mentions(arts, drugs), cols)
+    got = mentions.match_mentions(arts.repartition(3), drugs.repartition(2),
                                   broadcast_max=0)
     assert _rows(got, cols) == want
 

@@ -117,3 +117,54 @@ def unmatched_articles_by_source(articles: DataFrame, mentions: DataFrame,
         F.count(F.lit(1)).alias("articles"),
         F.count_if(F.col("_hit").isNotNull()).alias("with_mention"),
         F.count_if(F.coalesce(F.length("article_title"), F.lit(0)) == 0).alias("blank_title"))
+
+
+# Reference SQL (DuckDB, over a view named mention_pairs holding the flat
+# mention table) stating what the drug reports return.
+
+MENTION_COUNTS_BY_DRUG_SQL = """
+SELECT drug AS drug_name, atccode AS drug_atc_code,
+       COUNT(*) FILTER (WHERE source = 'pubmed') AS pubmed_mentions,
+       COUNT(*) FILTER (WHERE source = 'trial') AS trial_mentions,
+       COUNT(DISTINCT journal_title) + MAX(CASE WHEN journal_title IS NULL THEN 1 ELSE 0 END)
+         AS journals,
+       MIN(date) AS first_date, MAX(date) AS last_date
+FROM mention_pairs GROUP BY drug, atccode
+"""
+
+MENTIONS_BY_DRUG_YEAR_SQL = """
+SELECT drug AS drug_name, atccode AS drug_atc_code, CAST(year(date) AS INTEGER) AS year,
+       COUNT(*) FILTER (WHERE source = 'pubmed') AS pubmed_mentions,
+       COUNT(*) FILTER (WHERE source = 'trial') AS trial_mentions
+FROM mention_pairs GROUP BY drug, atccode, year(date)
+"""
+
+DRUGS_IN_BOTH_SOURCES_SQL = """
+WITH m AS (
+  SELECT drug, atccode,
+         COUNT(*) FILTER (WHERE source = 'pubmed') AS pubmed_mentions,
+         COUNT(*) FILTER (WHERE source = 'trial') AS trial_mentions
+  FROM mention_pairs GROUP BY drug, atccode),
+shared AS (
+  SELECT drug, atccode, COUNT(*) AS n FROM (
+    SELECT drug, atccode, journal_title FROM mention_pairs WHERE source = 'trial'
+    INTERSECT
+    SELECT drug, atccode, journal_title FROM mention_pairs WHERE source = 'pubmed')
+  GROUP BY drug, atccode)
+SELECT m.drug AS drug_name, m.atccode AS drug_atc_code, m.pubmed_mentions, m.trial_mentions,
+       COALESCE(shared.n, 0) AS shared_journals
+FROM m LEFT JOIN shared
+  ON m.drug = shared.drug AND m.atccode IS NOT DISTINCT FROM shared.atccode
+WHERE m.pubmed_mentions > 0 AND m.trial_mentions > 0
+"""
+
+DRUG_FIRST_MENTION_SQL = """
+WITH f AS (
+  SELECT drug, atccode, MIN(date) AS first_date
+  FROM mention_pairs WHERE date IS NOT NULL GROUP BY drug, atccode)
+SELECT m.drug AS drug_name, m.atccode AS drug_atc_code, m.source, m.journal_title,
+       f.first_date, COUNT(*) AS articles
+FROM mention_pairs m JOIN f
+  ON m.drug = f.drug AND m.atccode IS NOT DISTINCT FROM f.atccode AND m.date = f.first_date
+GROUP BY m.drug, m.atccode, m.source, m.journal_title, f.first_date
+"""

@@ -109,3 +109,39 @@ def journal_name_variants(articles: DataFrame) -> DataFrame:
     shared = (per_title.groupBy("normalized").agg(F.count(F.lit(1)).alias("_titles"))
               .where(F.col("_titles") >= 2).select("normalized"))
     return per_title.join(shared, "normalized").select("journal_title", "normalized", "articles")
+
+
+# Reference SQL (DuckDB, over a view named mention_pairs holding the flat
+# mention table) stating what the journal reports return.
+
+JOURNAL_DRUG_COUNTS_SQL = """
+SELECT journal_title, COUNT(DISTINCT drug) AS nb_distinct_drug_mention,
+       COUNT(*) AS nb_drug_codes
+FROM (SELECT DISTINCT journal_title, drug, atccode FROM mention_pairs)
+GROUP BY journal_title
+"""
+
+TOP_JOURNALS_100_SQL = """
+SELECT journal_title, COUNT(DISTINCT drug) AS nb_distinct_drug_mention
+FROM mention_pairs GROUP BY journal_title
+ORDER BY nb_distinct_drug_mention DESC, journal_title ASC NULLS FIRST LIMIT 100
+"""
+
+TOP_JOURNALS_BY_YEAR_10_SQL = """
+WITH c AS (
+  SELECT CAST(year(date) AS INTEGER) AS year, journal_title,
+         COUNT(DISTINCT drug) AS nb_distinct_drug_mention
+  FROM mention_pairs WHERE date IS NOT NULL GROUP BY 1, 2),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY nb_distinct_drug_mention DESC,
+                                 journal_title ASC NULLS FIRST) AS rank
+  FROM c)
+SELECT year, journal_title, nb_distinct_drug_mention, CAST(rank AS INTEGER) AS rank
+FROM r WHERE rank <= 10
+"""
+
+JOURNAL_DRUG_MENTIONS_SQL = """
+SELECT journal_title, drug AS drug_name, atccode AS drug_atc_code, COUNT(*) AS articles,
+       MIN(date) AS first_date, MAX(date) AS last_date
+FROM mention_pairs GROUP BY journal_title, drug, atccode
+"""

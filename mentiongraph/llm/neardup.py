@@ -2,16 +2,15 @@
 
 A document is the set of its five-word shingles.  In each of several trees, the
 documents meet in nodes named by a minwise shingle.  A node with many documents
-branches: every document follows a few more of its minwise shingles, chosen by
-the node, so that similar documents keep meeting and others part.  Documents in a
-small node are compared exhaustively, first by sketches.  Whatever looks similar
-is confirmed on the full sets.
-
-Only connected groups matter, which keeps the work in proportion to the corpus:
-equal sets are one set from the start; each remaining set is first linked to the
-most similar of its nodes' pivots; and nodes then compare only sets that are not
-connected yet.  A group of very many near copies is thus joined through its
-pivots, not by all its pairs.
+branches: every document follows more of its minwise shingles, chosen by the node,
+so that similar documents keep meeting and others part.  A node that no longer
+shrinks holds near copies, and is dealt out in blocks.
+
+In a small node all sketches are compared, and what looks similar is strung
+together; the strings of all trees make clusters of possible duplicates.  Each
+cluster is then settled on the full sets.  Only its connected groups matter, so a
+document that already belongs to the largest group need not be compared again, and
+a great many copies of one text cost about one comparison each.
 """
 
 from __future__ import annotations
@@ -33,11 +32,13 @@ SIMILAR = 75
 TREES = 10
 #: One byte of a sketch for each minwise shingle; also what nodes branch by.
 SKETCH = 128
-#: Equal sketch bytes of a pair that is confirmed: 5.5 deviations below what 0.75 gives.
-CANDIDATE_BYTES = 70
-SMALL_NODE = 512
-BRANCHES = 3
-LEVELS = 6
+#: Equal sketch bytes of a possible duplicate: 5 deviations below what 0.75 gives.
+CANDIDATE_BYTES = 72
+SMALL_NODE = 1024
+BRANCHES = 2
+#: A cluster is settled in blocks of about this many shingles, which share centres.
+BLOCK_SHINGLES = 4_000_000
+CENTRES = 64
 CHUNK_BYTES = 1 << 20
 
 _RANDOM = np.random.default_rng(20)
@@ -84,8 +85,8 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
         if b - a >= SHINGLE:
             out.append(np.unique(rolled[a:b - SHINGLE + 1]))
         else:
-            short = (words[a:b] * _PLACES[:b - a]).sum(dtype=np.uint64) + _PLACES[SHINGLE] * np.uint64(b - a)
-            out.append(_mixed(np.array([short], dtype=np.uint64))[:min(1, b - a)])
+            short = np.append(words[a:b] * _PLACES[:b - a], _PLACES[SHINGLE:] * np.uint64(b - a))
+            out.append(_mixed(short.sum(dtype=np.uint64, keepdims=True))[:min(1, b - a)])
     return out
 
 
@@ -124,70 +125,164 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "sum_a", "sum_b", "roots", "sketch"])
 
 
+def _whole_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of each node, from batches that are sorted by node."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        node = batch["node"].to_numpy()
+        cuts = np.flatnonzero(node[1:] != node[:-1]) + 1
+        for k, start in enumerate([0, *cuts] if len(batch) else []):
+            part = batch.iloc[start:cuts[k] if k < len(cuts) else len(batch)]
+            if held and held[-1]["node"].iloc[-1] != part["node"].iloc[0]:
+                yield held[0] if len(held) == 1 else pd.concat(held)
+                held = []
+            held.append(part)
+    if held:
+        yield held[0] if len(held) == 1 else pd.concat(held)
+
+
+def _pairs(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
+    """Pairs (a, b) in frames of some size."""
+    some, n = [], 0
+    for a, b in found:
+        some.append((a, b))
+        n += len(a)
+        if n > 50_000:
+            yield pd.DataFrame(np.concatenate([np.stack(x, axis=1) for x in some]), columns=["a", "b"])
+            some, n = [], 0
+    if some:
+        yield pd.DataFrame(np.concatenate([np.stack(x, axis=1) for x in some]), columns=["a", "b"])
+
+
+def string_together(sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of similar sketches that connect whatever similar pairs connect."""
+    ends_a, ends_b = [], []
+    left = np.arange(len(sketches))
+    while len(left) > 1:
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            at = reached.pop()
+            alike = (sketches[left] == sketches[at]).sum(axis=1) >= CANDIDATE_BYTES
+            ends_a.append(np.full(alike.sum(), at))
+            ends_b.append(left[alike])
+            reached += ends_b[-1].tolist()
+            left = left[~alike]
+    return np.concatenate(ends_a or [left[:0]]), np.concatenate(ends_b or [left[:0]])
+
+
+def settle(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of similar sets that connect whatever similar pairs connect."""
+    size = np.array([len(s) for s in sets])
+    names, item = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum(size) - size
+    group, waiting = np.arange(len(sets)), np.ones(len(sets), dtype=bool)
+    ends_a, ends_b = [], []
+    while True:
+        open_rows = np.flatnonzero(waiting & (group != np.bincount(group).argmax()))
+        if not len(open_rows):
+            break
+        at = open_rows[0]
+        waiting[at] = False
+        held = np.zeros(len(names), dtype=bool)
+        held[item[starts[at]:starts[at] + size[at]]] = True
+        both = np.add.reduceat(held[item], starts, dtype=np.int64)
+        alike = np.flatnonzero((100 * both >= SIMILAR * (size + size[at] - both)) & (group != group[at]))
+        groups, first = np.unique(group[alike], return_index=True)
+        ends_a.append(np.full(len(first), at))
+        ends_b.append(alike[first])
+        group[np.isin(group, groups)] = group[at]
+    return np.concatenate(ends_a or [starts[:0]]), np.concatenate(ends_b or [starts[:0]])
+
+
+def _possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for rows in _whole_nodes(batches):
+            if len(rows) > 1:
+                ids = rows["doc_id"].to_numpy()
+                a, b = string_together(np.frombuffer(b"".join(rows["sketch"]), dtype=np.uint8).reshape(len(ids), -1))
+                yield ids[a], ids[b]
+    return _pairs(found())
+
+
+def _linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for rows in _whole_nodes(batches):
+            if len(rows) > 1:
+                ids = rows["doc_id"].to_numpy()
+                a, b = settle(rows["items"].tolist())
+                yield ids[a], ids[b]
+    return _pairs(found())
+
+
 def _shingle_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        ids, sets = zip(*_sets(batch)) if len(batch) else ((), ())
-        yield pd.DataFrame({"doc_id": ids, "items": [s.astype(np.int64) for s in sets]})
+        out = [(doc_id, items.astype(np.int64)) for doc_id, items in _sets(batch)]
+        yield pd.DataFrame(out, columns=["doc_id", "items"])
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The (a, b) pairs of documents whose full shingle sets are similar."""
-    pairs = stored(pairs.select("a", "b").distinct(), "pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.join(ids, "doc_id", "left_semi").mapInPandas(
-        _shingle_rows, "doc_id long, items array<long>"), "sets")
-    left = sets.select(F.col("doc_id").alias("a"), F.col("items").alias("left"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("items").alias("right"))
-    both = F.size(F.array_intersect("left", "right"))
-    return stored(pairs.join(left, "a").join(right, "b")
-                  .where(100 * both >= SIMILAR * (F.size("left") + F.size("right") - both)).select("a", "b"), "links")
+def _by_node(rows: DataFrame) -> DataFrame:
+    return rows.repartition("node").sortWithinPartitions("node")
 
 
-def _whole_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Regroup rows sorted by node so that no node is cut in two."""
-    held: list[pd.DataFrame] = []
-    for batch in batches:
-        if not len(batch):
-            continue
-        node = batch["node"].to_numpy()
-        if held and held[-1]["node"].iloc[-1] == node[-1]:
-            held.append(batch)
-            continue
-        cut = int(np.flatnonzero(node != node[-1]).max(initial=-1)) + 1
-        yield pd.concat([*held, batch.iloc[:cut]])
-        held = [batch.iloc[cut:]]
-    if held:
-        yield pd.concat(held)
-
-
-def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs that look similar and are not connected yet, within each node."""
-    for rows in _whole_nodes(batches):
-        if not len(rows):
-            continue
-        node, ids, group = (rows[c].to_numpy() for c in ("node", "doc_id", "component"))
-        sketch = np.frombuffer(b"".join(rows["sketch"]), dtype=np.uint8).reshape(len(rows), SKETCH)
-        found_a, found_b = [], []
-        open_rows = np.arange(len(rows) - 1)
-        shift = 1
-        while len(open_rows):
-            open_rows = open_rows[open_rows + shift < len(rows)]
-            open_rows = open_rows[node[open_rows] == node[open_rows + shift]]
-            apart = open_rows[group[open_rows] != group[open_rows + shift]]
-            for part in np.array_split(apart, len(apart) // 65536 + 1):
-                alike = (sketch[part] == sketch[part + shift]).sum(axis=1) >= CANDIDATE_BYTES
-                found_a.append(ids[part[alike]])
-                found_b.append(ids[part[alike] + shift])
-            shift += 1
-        if found_a:
-            a, b = np.concatenate(found_a), np.concatenate(found_b)
-            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
-
-
-def _equal_bytes(a: str, b: str) -> F.Column:
-    """How many bytes two sketches share."""
-    x, y = (F.split(F.hex(F.col(c)), "(?<=\\G..)") for c in (a, b))
-    return F.size(F.filter(F.zip_with(x, y, lambda p, q: p == q), lambda same: same))
+def possible_duplicates(distinct: DataFrame) -> DataFrame:
+    """Pairs (a, b) that string similar sketches together, from all trees.
+
+    ``distinct`` has doc_id, roots (a minwise shingle for each tree) and sketch.
+    """
+    met = distinct.select("doc_id", F.posexplode("roots").alias("tree", "root")).select(
+        "doc_id", F.xxhash64("tree", "root").alias("node"))
+    shared = met.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    level = stored(met.join(shared, "node").join(distinct.select("doc_id", "sketch"), "doc_id"), "nodes")
+    small = level.where(F.col("size") <= SMALL_NODE).select("node", "doc_id", "sketch")
+    large = level.where(F.col("size") > SMALL_NODE)
+    while not large.isEmpty():
+        byte = F.pmod(F.xxhash64("node", "branch"), F.lit(SKETCH)).cast("int")
+        branched = stored(
+            large.withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES))))
+            .select("doc_id", "sketch", F.col("size").alias("above"),
+                    F.xxhash64("node", byte, F.substring("sketch", byte + 1, F.lit(1))).alias("node")), "branches")
+        sizes = branched.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+        level = branched.join(sizes, "node")
+        copies = (F.col("size") > SMALL_NODE) & (2 * F.col("size") > F.col("above"))
+        block = F.pmod(F.xxhash64("node", "doc_id"), F.ceil(F.col("size") / SMALL_NODE))
+        dealt = F.when(copies, F.xxhash64("node", block)).otherwise(F.col("node"))
+        small = small.unionByName(level.where(copies | (F.col("size") <= SMALL_NODE))
+                                  .select(dealt.alias("node"), "doc_id", "sketch"))
+        large = level.where(~copies & (F.col("size") > SMALL_NODE)).select("node", "doc_id", "sketch", "size")
+    return _by_node(small).mapInPandas(_possible, "a long, b long").distinct()
+
+
+def confirmed_links(clusters: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of similar full sets that connect all such pairs of a cluster.
+
+    ``clusters`` has doc_id, cluster and n_shingles.  A cluster of several blocks
+    is settled block by block, with some of its documents in all of them; those
+    that were not connected with these are then compared with every block.
+    """
+    sets = stored(texts.join(clusters.select("doc_id"), "doc_id", "left_semi")
+                  .mapInPandas(_shingle_rows, "doc_id long, items array<long>"), "sets")
+    blocks = clusters.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"),
+                                             F.count(F.lit(1)).alias("size"))
+    rows = stored(clusters.select("doc_id", "cluster").join(blocks, "cluster").withColumn(
+        "centre", (F.col("blocks") > 1) & (F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / CENTRES)) == 0)), "clusters")
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    own = F.array(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("blocks")))
+
+    def settled(in_all: F.Column, of: DataFrame) -> DataFrame:
+        dealt = of.select("doc_id", "cluster", F.explode(F.when(in_all, every).otherwise(own)).alias("block"))
+        return _by_node(dealt.join(sets, "doc_id").select(F.xxhash64("cluster", "block").alias("node"), "doc_id", "items")
+                        ).mapInPandas(_linked, "a long, b long")
+
+    links = stored(settled(F.col("centre"), rows), "links")
+    split = rows.where("blocks > 1")
+    if split.isEmpty():
+        return links
+    groups = connected_components(links).withColumnRenamed("node", "doc_id")
+    split = split.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    central = split.where("centre").select("component").distinct().withColumn("central", F.lit(True))
+    apart = split.join(central, "component", "left").where("central is null or centre").select("doc_id").withColumn("apart", F.lit(True))
+    second = settled(F.col("apart").isNotNull(), split.join(apart, "doc_id", "left"))
+    return links.unionByName(stored(second, "links"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -203,42 +298,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = ["n_shingles", "sum_a", "sum_b"]
     classes = stored(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc_id")), "classes")
     distinct = sets.join(classes.select("doc_id"), "doc_id", "left_semi").select("doc_id", "roots", "sketch")
-
-    met = distinct.select("doc_id", F.posexplode("roots").alias("tree", "root")).select(
-        "doc_id", F.xxhash64("tree", "root").alias("node"))
-    shared = met.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min_by("doc_id", F.xxhash64("node", "doc_id")).alias("pivot"))
-    nodes = stored(met.join(shared.where("size > 1"), "node").join(distinct.select("doc_id", "sketch"), "doc_id"), "nodes")
-
-    pivots = nodes.where(F.col("doc_id") == F.col("pivot")).select("pivot", F.col("sketch").alias("other")).distinct()
-    alike = (nodes.where(F.col("doc_id") != F.col("pivot")).select("doc_id", "sketch", "pivot").distinct()
-             .join(pivots, "pivot").withColumn("equal", _equal_bytes("sketch", "other"))
-             .where(F.col("equal") >= CANDIDATE_BYTES))
-    nearest = alike.groupBy("doc_id").agg(F.max_by("pivot", F.struct("equal", "pivot")).alias("pivot"))
-    first = confirmed(nearest.select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")), texts)
-    joined = connected_components(first)
-
-    level = stored(nodes.select("node", "doc_id", "sketch").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                   .withColumn("component", F.coalesce("component", "doc_id")), "level-0")
-    small = None
-    for depth in range(LEVELS + 1):
-        sizes = (level.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"),
-                                           F.max("component").alias("high"))
-                 .where("low < high").select("node", "size"))
-        live = level.join(sizes, "node")
-        ready = live if depth == LEVELS else live.where(F.col("size") <= SMALL_NODE)
-        small = ready.drop("size") if small is None else small.unionByName(ready.drop("size"))
-        large = live.where(F.col("size") > SMALL_NODE)
-        if depth == LEVELS or large.isEmpty():
-            break
-        branch = F.explode(F.sequence(F.lit(1), F.lit(BRANCHES))).alias("branch")
-        byte = F.pmod(F.xxhash64("node", "branch"), F.lit(SKETCH)).cast("int")
-        level = stored(large.select("node", "doc_id", "sketch", "component", branch).withColumn(
-            "node", F.xxhash64("node", byte, F.substring("sketch", byte + 1, F.lit(1)))).drop("branch").distinct(), "level")
-    looked_up = (small.repartition("node").sortWithinPartitions("node")
-                 .mapInPandas(_compare, "a long, b long"))
-    second = confirmed(looked_up, texts)
-
-    found = connected_components(first.unionByName(second))
+    clusters = (connected_components(possible_duplicates(distinct))
+                .select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+                .join(classes.select("doc_id", "n_shingles"), "doc_id"))
+    found = connected_components(confirmed_links(stored(clusters, "possible"), texts))
     of_class = classes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         *same, F.coalesce("component", "doc_id").alias("component_id"))
     return (sets.select("doc_id", *same).join(of_class, same, "left")

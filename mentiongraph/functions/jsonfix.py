@@ -15,6 +15,10 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
                "allowUnquotedControlChars": "false", "mode": "PERMISSIVE"}
 
 
+#: Stands behind a text to show where its first value ends.
+END = "end of text"
+
+
 def repair_trailing_commas(text: Column) -> Column:
     """Drop each comma that directly precedes ``]`` or ``}``, outside strings."""
     return F.regexp_replace(text, TRAILING_COMMA, "$1")
@@ -23,9 +27,11 @@ def repair_trailing_commas(text: Column) -> Column:
 def json_array_elements(text: Column) -> Column:
     """Elements of a JSON array as JSON text, or NULL when it is no array.
 
-    Spark's parser stops after the first complete value, so the text must
-    also begin with ``[`` and end with ``]`` once white space is trimmed.
+    Spark's parser stops after the first complete value and would ignore what
+    follows it.  So the text is first read as the first of two elements: only when
+    the second is then found right behind it does the text hold one value alone.
     """
     trimmed = F.regexp_replace(text, r"\A[ \t\r\n]+|[ \t\r\n]+\z", "")
-    shaped = trimmed.startswith("[") & trimmed.endswith("]")
-    return F.when(shaped, F.from_json(text, "array<string>", STRICT_JSON))
+    framed = F.from_json(F.concat(F.lit("["), trimmed, F.lit(f',"{END}"]')), "array<string>", STRICT_JSON)
+    alone = trimmed.startswith("[") & (F.size(framed) == 2) & (F.get(framed, F.lit(1)) == END)
+    return F.when(alone, F.from_json(text, "array<string>", STRICT_JSON))

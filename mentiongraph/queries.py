@@ -369,14 +369,12 @@ DEFAULT_CUTOFF = dt.datetime(2023, 1, 1, 0, 0, 0)
 
 def graph_change_capture(spark: SparkSession, tables_dir: str,
                          cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Graph rows added or changed by articles that arrived after ``cutoff``."""
+    """Graph rows added or changed by articles that arrived from ``cutoff`` (UTC) on."""
     from mentiongraph.operators import mentions as mention_ops
 
-    t = RawTables(spark, tables_dir)
-    cut = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp")
-    arts = t.article_rows
+    matched = RawTables(spark, tables_dir).keyed_mentions
+    cut = F.lit(cutoff.isoformat(sep=" ") + "Z").cast("timestamp")
     before = graph_ops.build_graph(
-        mention_ops.match_mentions(arts.where(F.col("arrived_at") < cut), t.drugs)
-        .select(*mention_ops.MENTION_COLUMNS))
-    after = graph_ops.build_graph(t.mentions)
+        matched.where(F.col("arrived_at") < cut).select(*mention_ops.MENTION_COLUMNS))
+    after = graph_ops.build_graph(matched.select(*mention_ops.MENTION_COLUMNS))
     return cdc.graph_changes(before, after)

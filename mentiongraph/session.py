@@ -42,8 +42,9 @@ def build_session(master: str | None = None, app_name: str = "mentiongraph",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables and checkpoints.
 
-    It is the folder named by ``spark.checkpoint.dir``.  Only when the session
-    has none (a local run or a test) is a fresh local folder created and set.
+    It is the folder named by ``spark.checkpoint.dir``.  Only a local session may
+    have none, and gets a fresh local folder; on a cluster that is an error, as
+    executors would not see each other's files.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -55,6 +56,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir appends a random sub-folder; use its parent.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="mentiongraph-")
     sc.setCheckpointDir(local)
     return local

@@ -26,10 +26,10 @@ PASSAGE = 24
 EPOCHS = 12
 BATCH = 128
 SOFTMAX_RATE, VECTOR_RATE = 0.1, 20.0
-#: The classifier is fitted on at most this many labelled documents of each class ...
-TRAINING_DOCUMENTS = 2000
-#: ... of at most this many characters, where a label says most about each word.
-TRAINING_CHARS = 4000
+#: About this many labelled documents of each class are drawn for training ...
+TRAINING_DOCUMENTS = 4000
+#: ... and those of more characters left out, as their label says little about a word.
+TRAINING_CHARS = 2000
 THRESHOLD = 0.3
 CHUNK_BYTES = 1 << 20
 
@@ -146,23 +146,22 @@ def fit(texts: list[str | None], toxic: np.ndarray, weight: np.ndarray, seed: in
     return Model(vectors @ (softmax[1] - softmax[0]), float(bias[1] - bias[0]))
 
 
-def train(labelled: DataFrame) -> Model:
-    """Fit on a bounded sample of rows with ``doc_id``, ``text`` and ``toxic``.
+def train(docs: DataFrame, labels: DataFrame) -> Model:
+    """Fit on a bounded sample of ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic).
 
-    The documents of each class with the smallest hashes are taken, and weighted
-    to stand for all labelled documents.  Rows without a label are left out.
+    Documents are drawn by a hash of their id, and weighted to stand for all
+    labelled ones of their class.  Rows without a label of 0 or 1 are left out.
     """
-    known = labelled.where(F.col("toxic").isin(0, 1))
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     counts = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    short = known.where(F.coalesce(F.length("text"), F.lit(0)) <= TRAINING_CHARS)
-    texts, toxic, weight = [], [], []
-    for value in sorted(counts):
-        rows = (short.where(F.col("toxic") == value).select("text", F.xxhash64("doc_id").alias("h"))
-                .orderBy("h").limit(TRAINING_DOCUMENTS).collect())
-        texts += [r["text"] for r in rows]
-        toxic += [value] * len(rows)
-        weight += [counts[value] / max(1, len(rows))] * len(rows)
-    return fit(texts, np.array(toxic, dtype=np.float64), np.array(weight, dtype=np.float64))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    drawn = known.where(F.coalesce(*[
+        F.when(F.col("toxic") == value, draw < TRAINING_DOCUMENTS / n) for value, n in counts.items()], F.lit(False)))
+    rows = (docs.where(F.coalesce(F.length("text"), F.lit(0)) <= TRAINING_CHARS)
+            .join(F.broadcast(drawn), "doc_id").select("toxic", "text").collect())
+    toxic = np.array([r["toxic"] for r in rows], dtype=np.float64)
+    weight = np.array([counts[r["toxic"]] / max(1, (toxic == r["toxic"]).sum()) for r in rows], dtype=np.float64)
+    return fit([r["text"] for r in rows], toxic, weight)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -197,7 +196,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; a quarter of the labels is held out of training."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = train(docs.join(labels, "doc_id").where(~_held_out()))
+    model = train(docs, labels.where(~_held_out()))
     return score(docs, model).select(
         "doc_id", _held_out().alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -27,7 +27,7 @@ EPOCHS = 12
 BATCH = 128
 SOFTMAX_RATE, VECTOR_RATE = 0.1, 20.0
 #: About this many labelled documents of each class are drawn for training ...
-TRAINING_DOCUMENTS = 4000
+TRAINING_DOCUMENTS = 3000
 #: ... and those of more characters left out, as their label says little about a word.
 TRAINING_CHARS = 2000
 THRESHOLD = 0.3
@@ -67,6 +67,14 @@ def subwords(texts: list[str | None]) -> Subwords:
     return Subwords(buckets, valid, word_starts, np.searchsorted(word_starts, ends))
 
 
+def _texts_from(grams: Subwords, first: int, last: int) -> Subwords:
+    """The grams of texts ``first`` to ``last`` - 1, as views."""
+    a, b = grams.first_word[first], grams.first_word[last]
+    bounds = np.append(grams.word_starts, len(grams.buckets))
+    return Subwords(grams.buckets[bounds[a]:bounds[b]], grams.valid[bounds[a]:bounds[b]],
+                    grams.word_starts[a:b] - bounds[a], grams.first_word[first:last + 1] - a)
+
+
 class Model(NamedTuple):
     """What each bucket adds to the toxic class's log-odds, and their constant."""
 
@@ -118,12 +126,15 @@ def fit(texts: list[str | None], toxic: np.ndarray, weight: np.ndarray, seed: in
     positions = np.append(grams.word_starts, len(grams.buckets))
     labels = np.stack([1 - toxic, toxic], axis=1)
     scale = weight / weight.mean()
-    start, end = grams.first_word[:-1], grams.first_word[1:]
+    start, end = grams.first_word[:-1].copy(), grams.first_word[1:].copy()
     for epoch in range(EPOCHS):
         left = 1 - epoch / EPOCHS
         if epoch >= 3:
             model = Model(vectors @ (softmax[1] - softmax[0]), float(bias[1] - bias[0]))
-            _, start, end = toxic_passages(grams, model)
+            for first in range(0, len(texts), 200):  # keeps working copies small
+                some = slice(first, min(first + 200, len(texts)))
+                _, a, b = toxic_passages(_texts_from(grams, some.start, some.stop), model)
+                start[some], end[some] = a + grams.first_word[first], b + grams.first_word[first]
         order = rng.permutation(np.flatnonzero(end > start))
         for batch in np.array_split(order, max(1, len(order) // BATCH)):
             bags = [grams.buckets[a:b][grams.valid[a:b]]

@@ -24,9 +24,9 @@ SPACE_CLASS = "[" + "".join(f"\\x{{{c:x}}}" for c in SPACE_CODE_POINTS) + "]"
 # Byte-escape debris: a backslash, an x and any two characters.
 ESCAPE_DEBRIS = r"(?s)\\x.."
 
-# One CSV field followed by its comma.  Quoted sections may hold commas;
+# One CSV field followed by its separator.  Quoted sections may hold separators;
 # doubled quotes inside them are just two quoted sections back to back.
-FIELD_AND_COMMA = r'((?:[^,"]++|"[^"]*+")*+),'
+FIELD_AND_SEPARATOR = r'((?:[^{0}"]++|"[^"]*+")*+){0}'
 
 
 def strip_final_cr(line: Column) -> Column:
@@ -44,14 +44,17 @@ def quote_count(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
 
 
-def csv_fields(line: Column) -> Column:
-    """Split a line with balanced quotes into its raw comma-separated fields.
+def csv_fields(line: Column, sep: str = ",") -> Column:
+    """Split a line with balanced quotes into its raw fields, parted by the character ``sep``.
 
-    Commas inside double quotes are data.  A comma is appended so that every
-    field, the last included, is matched together with a trailing comma;
+    Separators inside double quotes are data.  One is appended so that every
+    field, the last included, is matched together with a trailing separator;
     the fields keep their quotes.
     """
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
+    if len(sep) != 1 or sep in '"\r\n':
+        raise ValueError(f"a separator is one character other than a quote or line end, not {sep!r}")
+    pattern = FIELD_AND_SEPARATOR.format(f"\\x{{{ord(sep):x}}}")
+    return F.regexp_extract_all(F.concat(line, F.lit(sep)), F.lit(pattern), 1)
 
 
 def unquote(field: Column) -> Column:

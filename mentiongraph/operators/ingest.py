@@ -58,39 +58,53 @@ def audit_columns(df: DataFrame, run_ts: dt.datetime | str) -> DataFrame:
     return df.withColumns({"deleted": F.lit(False), "last_updated": run_timestamp(run_ts)})
 
 
+def typed_value(text: Column, kind: T.DataType) -> Column:
+    """``text`` as a value of type ``kind``; NULL when it doesn't fit.
+
+    Dates may have any of the known layouts.  A number with more decimals than its
+    column keeps doesn't fit, as it would be rounded.
+    """
+    if isinstance(kind, T.DateType):
+        return parse_date(text)
+    value = text.try_cast(kind)
+    if isinstance(kind, T.DecimalType):
+        whole = kind.precision - kind.scale
+        return F.when(text.try_cast(T.DecimalType(38, 38 - whole)) == value, value)
+    return value
+
+
 def classify_csv(lines: DataFrame, spec: CsvSpec, line_col: str = "line") -> DataFrame:
     """Classify every raw line of a CSV source.
 
     Adds ``outcome`` (header, accepted, rejected), ``error`` (reason code of
-    a reject), the cleaned fields under their output names, and, for date
-    fields, the parsed date plus ``<name>_text`` holding the cleaned text.
-    Reject codes, first that applies: empty_line, unbalanced_quote,
-    field_count, cast:<date field>.
+    a reject), the cleaned fields under their output names, and, for fields
+    of other types than text, the value plus ``<name>_text`` holding the
+    cleaned text.  Reject codes, first that applies: empty_line,
+    unbalanced_quote, field_count, cast:<column>.
     """
     text = strip_final_cr(F.col(line_col))
-    names = spec.fields
-    fields = csv_fields(text)
-    cleaned = {spec.rename.get(n, n): clean_field(F.get(F.col("_fields"), i))
-               for i, n in enumerate(names)}
+    columns = spec.columns
+    fields = csv_fields(text, spec.sep)
+    cleaned = {name: clean_field(F.get(F.col("_fields"), i)) for i, name in enumerate(columns)}
+    typed = {name: kind for name, kind in columns.items() if not isinstance(kind, T.StringType)}
     shape_error = (F.when(is_blank(F.col("_text")), F.lit("empty_line"))
                    .when(quote_count(F.col("_text")) % 2 == 1, F.lit("unbalanced_quote"))
-                   .when(F.size("_fields") != len(names), F.lit("field_count")))
+                   .when(F.size("_fields") != len(columns), F.lit("field_count")))
     df = lines.withColumn("_text", text).withColumn("_fields", fields)
     df = df.withColumns({"_is_header": F.col("_text") == spec.header,
                          "_shape_error": shape_error})
     df = df.withColumns(cleaned)
     error = F.col("_shape_error")
-    for name in spec.date_fields:
-        out = spec.rename.get(name, name)
-        df = df.withColumn(f"{out}_text", F.col(out)).withColumn(out, parse_date(F.col(out)))
-        error = F.coalesce(error, F.when(F.col(out).isNull(), F.lit(f"cast:{out}")))
+    df = df.withColumns({f"{name}_text": F.col(name) for name in typed})
+    df = df.withColumns({name: typed_value(F.col(f"{name}_text"), kind) for name, kind in typed.items()})
+    for name in typed:
+        error = F.coalesce(error, F.when(F.col(name).isNull(), F.lit(f"cast:{name}")))
     df = df.withColumn("error", F.when(~F.col("_is_header"), error))
     outcome = (F.when(F.col("_is_header"), F.lit(HEADER))
                .when(F.col("error").isNull(), F.lit(ACCEPTED))
                .otherwise(F.lit(REJECTED)))
     df = df.withColumn("outcome", outcome).drop("_text", "_fields", "_is_header", "_shape_error")
-    computed = [*cleaned, *[f"{spec.rename.get(n, n)}_text" for n in spec.date_fields],
-                "error", "outcome"]
+    computed = [*cleaned, *[f"{name}_text" for name in typed], "error", "outcome"]
     return _fence(df, computed)
 
 
@@ -155,13 +169,3 @@ def rejects(classified: DataFrame, line_col: str = "line") -> DataFrame:
     """Rejected rows as ``(error, line)``; ``line`` is the raw text."""
     return (classified.where(F.col("outcome") == REJECTED)
             .select("error", F.col(line_col).alias("line")))
-
-
-def outcome_counts(classified: DataFrame, source: str) -> DataFrame:
-    """One row of input, header, correct and wrong counts for a source."""
-    return classified.agg(
-        F.count(F.lit(1)).alias("input_records"),
-        F.count_if(F.col("outcome") == HEADER).alias("header_records"),
-        F.count_if(F.col("outcome") == ACCEPTED).alias("correct_records"),
-        F.count_if(F.col("outcome") == REJECTED).alias("wrong_records"),
-    ).select(F.lit(source).alias("source"), "*")

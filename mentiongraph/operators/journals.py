@@ -1,8 +1,7 @@
 """Journal-level reports over (journal, drug) pairs.
 
-The reports accept either the flat mentions or the graph's journal arrays;
-both reduce to distinct (journal_title, drug_name, drug_atc_code) rows, so the
-nested graph never has to be built just to rank journals.
+The flat mentions reduce to distinct (journal_title, drug_name, drug_atc_code)
+rows, so the nested graph never has to be built just to rank journals.
 """
 
 from __future__ import annotations
@@ -26,13 +25,6 @@ def pairs_from_mentions(mentions: DataFrame) -> DataFrame:
             .distinct())
 
 
-def pairs_from_graph(graph: DataFrame) -> DataFrame:
-    """Distinct (journal, drug name, code) listed in the graph's journals arrays."""
-    return (graph.select("drug_name", "drug_atc_code", F.explode("journals.journal_title")
-                         .alias("journal_title"))
-            .select("journal_title", "drug_name", "drug_atc_code").distinct())
-
-
 def journal_drug_counts(pairs: DataFrame) -> DataFrame:
     """Per journal: distinct drug names, and distinct (name, code) rows."""
     return pairs.groupBy("journal_title").agg(
@@ -97,15 +89,26 @@ def journal_article_counts(articles: DataFrame) -> DataFrame:
         F.min("date").alias("first_date"), F.max("date").alias("last_date"))
 
 
+def folded_title() -> F.Column:
+    """The journal title in lower case, white-space runs made one space, ends trimmed."""
+    return F.trim(F.regexp_replace(F.lower("journal_title"), SPACE_CLASS + "+", " "))
+
+
+def folded_journal_counts(mentions: DataFrame) -> DataFrame:
+    """Distinct drug names per folded journal title, so that spellings count together."""
+    counts = mentions.groupBy(folded_title().alias("journal_title")).agg(
+        F.count_distinct("drug").alias("nb_distinct_drug_mention"))
+    return counts.orderBy(*journal_order())
+
+
 def journal_name_variants(articles: DataFrame) -> DataFrame:
     """Exact journal titles whose normalised form is shared by another title.
 
-    Normalising lower-cases, collapses white-space runs to one space and trims.
+    Normalising is what ``folded_title`` does.
     """
-    normalized = F.trim(F.regexp_replace(F.lower("journal_title"), SPACE_CLASS + "+", " "))
     per_title = (articles.where(F.col("journal_title").isNotNull())
                  .groupBy("journal_title").agg(F.count(F.lit(1)).alias("articles"))
-                 .withColumn("normalized", normalized))
+                 .withColumn("normalized", folded_title()))
     shared = (per_title.groupBy("normalized").agg(F.count(F.lit(1)).alias("_titles"))
               .where(F.col("_titles") >= 2).select("normalized"))
     return per_title.join(shared, "normalized").select("journal_title", "normalized", "articles")

@@ -71,6 +71,28 @@ def daily_revenue_by_type(sales: DataFrame, products: DataFrame, year: int = 201
         _money_sum(F.col("amount")).alias("revenue"), F.count(F.lit(1)).alias("lines"))
 
 
+def client_revenue_trend(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per client, exact product type and calendar month: revenue, over all years."""
+    joined = sales_with_product_type(sales.where(F.col("date").isNotNull()), products)
+    return joined.groupBy("client_id", "product_type", F.trunc("date", "month").alias("month")).agg(
+        _money_sum(F.col("amount")).alias("revenue"))
+
+
+def client_retention_cohorts(sales: DataFrame) -> DataFrame:
+    """Of the clients who first bought in a month, how many buy in each later one.
+
+    A purchase is a line with a positive quantity, a client and a date.  Lines are
+    first reduced to the months of each client, so a busy client stays small.
+    """
+    months = (sales.where((F.col("prod_qty") > 0) & F.col("client_id").isNotNull() & F.col("date").isNotNull())
+              .select("client_id", F.trunc("date", "month").alias("month")).distinct())
+    first = F.min("month").over(Window.partitionBy("client_id"))
+    after = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    return (months.withColumn("cohort_month", first)
+            .groupBy("cohort_month", after.cast("int").alias("months_after"))
+            .agg(F.count(F.lit(1)).alias("clients")))
+
+
 def unknown_product_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Sales of products missing from the nomenclature, per product id."""
     known = products.select(F.col("product_id").alias("prod_id")).where(
@@ -172,6 +194,26 @@ WHERE s.date >= DATE '2019-01-01' AND s.date < DATE '2020-01-01'
 GROUP BY s.date, p.product_type
 """
 
+CLIENT_REVENUE_TREND_SQL = """
+SELECT s.client_id, p.product_type, CAST(date_trunc('month', s.date) AS DATE) AS month,
+  CAST(COALESCE(SUM(s.prod_price * s.prod_qty), 0) AS DECIMAL(33,2)) AS revenue
+FROM shop_tx s JOIN product_nomenclature p ON s.prod_id = p.product_id
+WHERE s.date IS NOT NULL
+GROUP BY ALL
+"""
+
+CLIENT_RETENTION_COHORTS_SQL = """
+WITH bought AS (
+  SELECT client_id, date_trunc('month', date) AS month FROM shop_tx
+  WHERE prod_qty > 0 AND client_id IS NOT NULL AND date IS NOT NULL),
+cohorts AS (SELECT client_id, MIN(month) AS first_month FROM bought GROUP BY client_id)
+SELECT CAST(first_month AS DATE) AS cohort_month,
+  CAST(date_diff('month', first_month, month) AS INTEGER) AS months_after,
+  COUNT(DISTINCT client_id) AS clients
+FROM bought JOIN cohorts USING (client_id)
+GROUP BY ALL
+"""
+
 UNKNOWN_PRODUCT_SALES_SQL = """
 SELECT s.prod_id, COUNT(*) AS lines,
   CAST(COALESCE(SUM(s.prod_price * s.prod_qty), 0) AS DECIMAL(33,2)) AS revenue,

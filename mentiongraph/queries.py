@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from mentiongraph.operators import cdc, components, drugs, journals, quality, sales
 from mentiongraph.operators import graph as graph_ops
-from mentiongraph.plans import jobs
+from mentiongraph.plans import dictionary, jobs
 from mentiongraph.plans.inputs import DEFAULT_RUN_TS, RawTables
 from mentiongraph.schemas import ARTICLES, DRUG_MENTION, DRUGS, ERRORS
 from mentiongraph.session import new_run_dir, table_path
@@ -196,6 +196,11 @@ def journal_article_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journals.journal_article_counts(RawTables(spark, tables_dir).article_rows)
 
 
+def journal_title_normalised_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct drugs per journal, with all spellings of a title counted together."""
+    return journals.folded_journal_counts(RawTables(spark, tables_dir).mentions)
+
+
 def journal_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Journal titles differing only in case or spacing."""
     return journals.journal_name_variants(RawTables(spark, tables_dir).article_rows)
@@ -330,6 +335,16 @@ def client_revenue_all_types(spark: SparkSession, tables_dir: str, year: int = 2
                                           raw.products(spark, tables_dir), year)
 
 
+def client_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client and product type, revenue per month of all years."""
+    return sales.client_revenue_trend(raw.sales(spark, tables_dir), raw.products(spark, tables_dir))
+
+
+def client_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of first purchase, the clients who buy again in each later month."""
+    return sales.client_retention_cohorts(raw.sales(spark, tables_dir))
+
+
 def daily_revenue_by_type(spark: SparkSession, tables_dir: str, year: int = 2019) -> DataFrame:
     """Per day and product type, revenue and lines of one year."""
     return sales.daily_revenue_by_type(raw.sales(spark, tables_dir),
@@ -357,11 +372,18 @@ def sales_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Change capture --------------------------------------------------------------------
 
 def drug_dictionary_cdc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """History of dictionary entries across the delivered snapshots."""
+    """History of dictionary entries across the delivered snapshots, from its written table."""
+    return dictionary.update_history(spark, raw.drug_lines(spark, tables_dir),
+                                     new_run_dir(spark, "drug_dictionary_cdc"))
+
+
+def drug_mentions_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mention graph as of each dictionary snapshot."""
     t = RawTables(spark, tables_dir)
     entries = t.drug_lines.where(F.col("outcome") == "accepted").select("path", "atccode", "drug")
     snapshots = raw.drug_lines(spark, tables_dir).select("path", "arrived_at")
-    return cdc.dictionary_history(entries, snapshots)
+    return graph_ops.build_graph(cdc.mentions_in_force(t.keyed_mentions, entries, snapshots),
+                                 ("snapshot_path", "snapshot_at"))
 
 
 DEFAULT_CUTOFF = dt.datetime(2023, 1, 1, 0, 0, 0)
@@ -369,12 +391,12 @@ DEFAULT_CUTOFF = dt.datetime(2023, 1, 1, 0, 0, 0)
 
 def graph_change_capture(spark: SparkSession, tables_dir: str,
                          cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Graph rows added or changed by articles that arrived from ``cutoff`` (UTC) on."""
-    from mentiongraph.operators import mentions as mention_ops
+    """Graph rows added or changed by articles that arrived from ``cutoff`` (UTC) on.
 
+    The graph before the cutoff fills the reporting table; the changes are then merged into it.
+    """
     matched = RawTables(spark, tables_dir).keyed_mentions
     cut = F.lit(cutoff.isoformat(sep=" ") + "Z").cast("timestamp")
-    before = graph_ops.build_graph(
-        matched.where(F.col("arrived_at") < cut).select(*mention_ops.MENTION_COLUMNS))
-    after = graph_ops.build_graph(matched.select(*mention_ops.MENTION_COLUMNS))
-    return cdc.graph_changes(before, after)
+    out = new_run_dir(spark, "graph_change_capture")
+    jobs.refresh_graph_table(spark, graph_ops.build_graph(matched.where(F.col("arrived_at") < cut)), out, 0)
+    return jobs.refresh_graph_table(spark, graph_ops.build_graph(matched), out, 1)

@@ -95,6 +95,9 @@ DRUG_MENTION = T.StructType([
     T.StructField("clinical_trials_articles", T.ArrayType(ARTICLE_ENTRY)),
 ])
 
+#: Columns that every load adds to its typed table.
+AUDIT_COLUMNS = ("deleted", "last_updated")
+
 ARTICLE_COLUMNS = ["date", "journal_title", "article_title", "id"]
 
 
@@ -104,48 +107,61 @@ ARTICLE_COLUMNS = ["date", "journal_title", "article_title", "id"]
 class CsvSpec:
     """How one CSV source maps to its typed table.
 
-    ``header`` is the exact header line; ``rename`` maps header names to
-    output columns; ``date_fields`` are header names parsed as dates;
-    ``output`` lists the typed columns in order (audit columns excluded).
+    ``header`` is the exact header line, its names parted by ``sep``; ``rename``
+    maps header names to columns of ``table``, the typed table's schema.  Fields
+    are read as the types declared there.
     """
 
     name: str
     header: str
+    table: T.StructType
     rename: dict[str, str] = field(default_factory=dict)
-    date_fields: tuple[str, ...] = ()
-    output: tuple[str, ...] = ()
+    sep: str = ","
+
+    @property
+    def output(self) -> tuple[str, ...]:
+        """The table's columns in order, without the audit columns."""
+        return tuple(n for n in self.table.names if n not in AUDIT_COLUMNS)
 
     @property
-    def fields(self) -> list[str]:
-        return self.header.split(",")
+    def columns(self) -> dict[str, T.DataType]:
+        """Output name and type of every field, in header order; undeclared ones are text."""
+        types = {f.name: f.dataType for f in self.table.fields}
+        names = [self.rename.get(n, n) for n in self.header.split(self.sep)]
+        return {n: types.get(n, T.StringType()) for n in names}
 
 
 DRUGS_SPEC = CsvSpec(
     name="drugs",
     header="atccode,drug",
-    output=("atccode", "drug"),
+    table=DRUGS,
 )
 
 TRIALS_SPEC = CsvSpec(
     name="clinical_trials",
     header="id,scientific_title,date,journal",
+    table=ARTICLES,
     rename={"scientific_title": "article_title", "journal": "journal_title"},
-    date_fields=("date",),
-    output=("date", "journal_title", "article_title", "id"),
 )
 
 PUBMED_CSV_SPEC = CsvSpec(
     name="csv_pubmed",
     header="id,title,date,journal",
+    table=ARTICLES,
     rename={"title": "article_title", "journal": "journal_title"},
-    date_fields=("date",),
-    output=("date", "journal_title", "article_title", "id"),
+)
+
+SALES_SPEC = CsvSpec(
+    name="sales",
+    header="date;client_id;prod_id;prod_price;prod_qty",
+    table=T.StructType([*SALES.fields, *DRUGS.fields[-2:]]),
+    sep=";",
 )
 
 #: JSON publication keys and the typed columns they feed.
 PUBMED_JSON_RENAME = {"title": "article_title", "journal": "journal_title",
                       "id": "id", "date": "date"}
 
-#: Reject reason codes, in the order they are tested.
+#: Reject reason codes of the drug and article loads, in the order they are tested.
 REJECT_CODES = ("empty_line", "unbalanced_quote", "field_count",
                 "invalid_json", "cast:date")

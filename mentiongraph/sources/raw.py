@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mentiongraph.schemas import RAW_SCHEMAS
 from mentiongraph.session import table_path
@@ -60,11 +61,10 @@ def text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines of delivered CSV files, one row per physical line, with the file path.
 
     This is the file-based twin of the line tables: the same ingest accepts
-    either.  Spark splits large files across tasks; a record cannot span lines.
+    either.  Folders are read with all their sub-folders.  Spark splits large
+    files across tasks; a record cannot span lines.
     """
-    from pyspark.sql import functions as F
-
-    return spark.read.text(paths).select(
+    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("line"))
@@ -76,9 +76,7 @@ def json_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     A JSON array file cannot be split, so each file must fit in one task;
     parallelism comes from the number of files.
     """
-    from pyspark.sql import functions as F
-
-    return spark.read.text(paths, wholetext=True).select(
+    return spark.read.text(paths, wholetext=True, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("content"))

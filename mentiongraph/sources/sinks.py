@@ -1,6 +1,7 @@
 """Writing and reading typed tables and the JSON export of the graph.
 
-Tables are Parquet folders under an output root, one folder per table name.
+Tables are Parquet folders under an output root, one folder per table name, or,
+where no root is given, existing tables of the session's catalog.
 Overwrites replace a table's whole contents, so a rerun with the same inputs
 leaves the same rows.
 """
@@ -14,37 +15,29 @@ from pyspark.sql import types as T
 from mentiongraph.session import table_path
 
 
-def overwrite_table(df: DataFrame, root: str, name: str, schema: T.StructType | None = None) -> str:
-    """Replace table ``name`` with the rows of ``df`` (columns in schema order)."""
-    if schema is not None:
-        df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    path = table_path(root, name)
-    df.write.mode("overwrite").parquet(path)
-    return path
-
+def overwrite_table(df: DataFrame, root: str | None, name: str,
+                    schema: T.StructType | None = None) -> str:
+    """Replace table ``name`` with the rows of ``df`` (columns in schema order).
 
-def append_table(df: DataFrame, root: str, name: str, schema: T.StructType | None = None) -> str:
-    """Append the rows of ``df`` to table ``name``, creating it if needed."""
+    A catalog table must exist; it is emptied and refilled, and keeps its columns.
+    """
     if schema is not None:
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    if root is None:
+        df.select(*df.sparkSession.table(name).columns).write.insertInto(name, overwrite=True)
+        return name
     path = table_path(root, name)
-    df.write.mode("append").parquet(path)
+    df.write.mode("overwrite").parquet(path)
     return path
 
 
-def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+def read_table(spark: SparkSession, root: str | None, name: str, schema: T.StructType) -> DataFrame:
     """Read table ``name`` with its declared schema."""
+    if root is None:
+        return spark.table(name).select(*schema.names)
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
-def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    """True when table ``name`` has been written under ``root``."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
-
-
 # JSON export -------------------------------------------------------------
 
 EXPORT_NAME = "graph_drug_mention"

@@ -2,7 +2,12 @@
 
 import datetime as dt
 
+import pytest
+
 from mentiongraph.operators import cdc
+from mentiongraph.plans import dictionary, jobs
+from mentiongraph.schemas import DRUG_MENTION, ERRORS
+from mentiongraph.streaming.common import latest_snapshot, read_batches
 
 # Made-up snapshots: an entry dropped and re-added, a renamed entry, an entry
 # dropped for good, an empty snapshot, and two files landing at the same time
@@ -60,3 +65,53 @@ def test_snapshots_one_at_a_time_match_all_at_once_and_reruns_change_nothing(spa
     path, ts, _ = max(SNAPSHOTS, key=lambda s: (s[1], s[0]))
     again = cdc.merge_snapshot(history, entries.where(entries.path == path), ts)
     assert _as_dict(again) == _reference()
+
+
+def _lines(spark, snapshots):
+    rows = [(p, ts, line) for p, ts, es in snapshots
+            for line in ["atccode,drug", "broken", *[f"{code},{name}" for code, name in es]]]
+    return spark.createDataFrame(rows, "path string, arrived_at timestamp, line string")
+
+
+@pytest.mark.parametrize("steps", [[5], [1, 2, 5], [3, 4, 5]])
+def test_written_history_is_the_same_however_snapshots_arrive(spark, tmp_path, steps):
+    order, out = sorted(SNAPSHOTS, key=lambda s: (s[1], s[0])), str(tmp_path)
+    for n in steps:
+        history = dictionary.update_history(spark, _lines(spark, order[:n]), out)
+    assert _as_dict(history) == _reference()
+    for snapshot in order:
+        history = dictionary.update_history(spark, _lines(spark, [snapshot]), out)
+        assert _as_dict(history) == _reference()
+    assert [r.line for r in read_batches(spark, out, "errors_drugs", ERRORS).collect()] == ["broken"] * 5
+
+
+def test_a_snapshot_older_than_the_history_is_an_error(spark, tmp_path):
+    dictionary.update_history(spark, _lines(spark, SNAPSHOTS[1:]), str(tmp_path))
+    with pytest.raises(ValueError, match="already merged"):
+        dictionary.update_history(spark, _lines(spark, SNAPSHOTS[:1]), str(tmp_path))
+
+
+def test_mentions_follow_the_dictionary_in_force(spark):
+    entries, snaps = _frames(spark)
+    mentions = spark.createDataFrame(
+        [("B1", "Beta", "early", dt.datetime(2018, 5, 1)), ("B1", "Beta", "late", dt.datetime(2023, 1, 1)),
+         ("C1", "GAMMA", "early", dt.datetime(2018, 5, 1))],
+        "atccode string, drug string, id string, arrived_at timestamp")
+    got = {(r.snapshot_path, r.drug, r.id) for r in cdc.mentions_in_force(mentions, entries, snaps).collect()}
+    assert got == {("s/2019.csv", "Beta", "early"), ("s/2021b.csv", "Beta", "early"), ("s/2022.csv", "Beta", "early"),
+                   ("s/2022.csv", "Beta", "late"), ("s/2021b.csv", "GAMMA", "early"), ("s/2022.csv", "GAMMA", "early")}
+
+
+def test_graph_changes_reach_the_reporting_table(spark, tmp_path):
+    def graph(*rows):
+        return spark.createDataFrame([(d, "A", [], [("2021-01-01", "J", t, "1") for t in titles], [])
+                                      for d, titles in rows], DRUG_MENTION)
+
+    first, second = graph(("x", ["a"]), ("y", ["a"])), graph(("x", ["a"]), ("y", ["a", "b"]), ("z", ["b"]))
+    jobs.refresh_graph_table(spark, first, str(tmp_path), 0)
+    for _ in range(2):
+        changes = jobs.refresh_graph_table(spark, second, str(tmp_path), 1)
+        assert {(r.drug_name, r.change, r.pubmed_before, r.pubmed_after) for r in changes.collect()} == {
+            ("y", "changed", 1, 2), ("z", "added", 0, 1)}
+        table = latest_snapshot(spark, str(tmp_path), "drug_mention", DRUG_MENTION)
+        assert sorted(map(str, table.collect())) == sorted(map(str, second.collect()))

@@ -47,3 +47,12 @@ def test_report_matches_sql(spark, mention_views, which, query, sql, ordered):
     if not ordered:
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     assert got == want
+
+
+def test_spellings_of_a_journal_count_together(spark):
+    # Made-up mentions; a name under two codes counts once.
+    rows = [("Acta  Medica", "x", "1"), ("ACTA MEDICA ", "x", "2"), ("acta medica", "y", "3"),
+            (" ", "x", "1"), ("", "y", "3"), (None, "x", "1"), (None, "x", "2"), ("B", "x", "1")]
+    mentions = spark.createDataFrame(rows, "journal_title string, drug string, atccode string")
+    assert [tuple(r) for r in journals.folded_journal_counts(mentions).collect()] == [
+        ("", 2), ("acta medica", 2), (None, 1), ("b", 1)]

@@ -13,6 +13,8 @@ CASES = [
     (q.sales_with_product_type, sales.SALES_WITH_PRODUCT_TYPE_SQL, False),
     (q.client_revenue_by_type, sales.CLIENT_REVENUE_BY_TYPE_2020_SQL, False),
     (q.client_revenue_all_types, sales.CLIENT_REVENUE_ALL_TYPES_2020_SQL, False),
+    (q.client_revenue_trend, sales.CLIENT_REVENUE_TREND_SQL, False),
+    (q.client_retention_cohorts, sales.CLIENT_RETENTION_COHORTS_SQL, False),
     (q.daily_revenue_by_type, sales.DAILY_REVENUE_BY_TYPE_2019_SQL, False),
     (q.unknown_product_sales, sales.UNKNOWN_PRODUCT_SALES_SQL, False),
     (q.duplicate_product_ids, sales.DUPLICATE_PRODUCT_IDS_SQL, False),

@@ -23,13 +23,13 @@ GRAMS = (3, 4, 5, 6)
 BUCKET_BITS = 18
 DIMENSIONS = 8
 PASSAGE = 24
-EPOCHS = 12
-BATCH = 128
+EPOCHS = 20
+BATCH = 32
 SOFTMAX_RATE, VECTOR_RATE = 0.1, 20.0
 #: About this many labelled documents of each class are drawn for training ...
-TRAINING_DOCUMENTS = 3000
+TRAINING_DOCUMENTS = 2000
 #: ... and those of more characters left out, as their label says little about a word.
-TRAINING_CHARS = 2000
+TRAINING_CHARS = 4000
 THRESHOLD = 0.3
 CHUNK_BYTES = 1 << 20
 

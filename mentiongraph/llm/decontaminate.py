@@ -52,7 +52,8 @@ def find_items(docs: DataFrame, items: DataFrame, contained: float = CONTAINED)
 
     ``docs`` has doc_id and text, ``items`` item_id and text; other columns are
     ignored.  Returns doc_id, item_id, shared and item_shingles (distinct
-    shingles) and containment.  Null and empty texts contain and match nothing.
+    shingles) and containment.  Null and empty texts contain and match nothing,
+    nor do rows without an id.  Texts of one id count as one text.
     """
     words_of = F.concat_ws(" ", *[f"w{k}" for k in range(SHINGLE)])
     item_sets = stored(shingles(items, "item_id").select("item_id", words_of.alias("shingle"), _hash().alias("hash"))

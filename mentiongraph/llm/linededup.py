@@ -24,7 +24,7 @@ MIN_WORDS = 50
 def document_lines(docs: DataFrame) -> DataFrame:
     """One row per line, with the hashes and words of this line and the next."""
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    facts = docs.select("doc_id", F.transform(lines, lambda x: F.struct(
+    facts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.transform(lines, lambda x: F.struct(
         F.xxhash64(x).alias("hash"),
         (F.length(x) - F.length(F.replace(x, F.lit(" "))) + 1).alias("words"))).alias("own"))
     follow = F.slice("own", F.lit(2), F.greatest(F.size("own") - 1, F.lit(0)))
@@ -68,7 +68,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     ``doc_id`` must be unique; a passage's copy with the smallest (doc_id, line)
     stays, and repeats within that document too.  All columns are kept, with
     ``removed_lines`` added; a null text stays null, and a document that repeats
-    others in full ends with an empty text.  No documents give no rows.
+    others in full ends with an empty text.  Rows without a doc_id stay as they are,
+    and so does the text of a doc_id that has several.  No documents give no rows.
     """
     marked = repeated_passages(stored(document_lines(docs), "lines"), min_words)
     while True:

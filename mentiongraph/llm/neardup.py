@@ -290,7 +290,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     ``docs`` has a unique doc_id and a text; other columns are ignored.  Documents
     are linked, over any number of steps, when their sets are similar.  Null texts
-    and texts without words have no shingles and are linked with nothing.
+    and texts without words have no shingles and are linked with nothing.  Rows
+    without a doc_id get the component of an equal text, or none.
     """
     texts = docs.select("doc_id", "text")
     sets = stored(texts.mapInPandas(_sketches, "doc_id long, n_shingles long, sum_a long, sum_b long, "

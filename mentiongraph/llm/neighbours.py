@@ -56,18 +56,18 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
 
     ``vectors`` has a unique vec_id and an embedding; all embeddings have one
     length.  Unusable vectors (null, zero, or with null or non-finite components)
-    take no part.  Returns query_id, rank from 1, vec_id and score, ties going to
+    and rows without a vec_id take no part; repeated rows count once.  Returns query_id, rank from 1, vec_id and score, ties going to
     the smaller vec_id.  Fewer than ``k`` candidates all appear; none give no rows.
     """
     spark = vectors.sparkSession
     value = F.col("embedding").cast("array<double>")
-    rows = (vectors.where(_usable(F.col("embedding"))).select("vec_id", value.alias("v"), is_query.alias("asks"))
+    rows = (vectors.where(F.col("vec_id").isNotNull() & _usable(F.col("embedding"))).select("vec_id", value.alias("v"), is_query.alias("asks"))
             .withColumn("code", F.struct(F.xxhash64("v").alias("a"), F.xxhash64(F.lit(1), "v").alias("b"))))
     first = Window.partitionBy("code").orderBy("vec_id")
     distinct = stored(
-        rows.select("code", "vec_id", "v").withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= k + 1)
-        .groupBy("code").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"), F.any_value("v").alias("v")), "vectors")
-    queries = stored(rows.where("asks").select("code", F.col("vec_id").alias("query_id")), "queries")
+        rows.select("code", "vec_id", "v").withColumn("nth", F.dense_rank().over(first)).where(F.col("nth") <= k + 1)
+        .groupBy("code").agg(F.sort_array(F.collect_set("vec_id")).alias("ids"), F.any_value("v").alias("v")), "vectors")
+    queries = stored(rows.where("asks").select("code", F.col("vec_id").alias("query_id")).distinct(), "queries")
     sample = distinct.select("v").orderBy(F.xxhash64("v")).limit(PIVOTS).collect()
     if not sample:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")

@@ -102,7 +102,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: i
     Every document ends with token id 0; a null or empty text is just that token.
     ``tokenizer_file`` defaults to the word-level file in the folder that
     TOKENIZER_DIR names.  ``tokens`` holds the ids as little-endian unsigned
-    32-bit integers.  Other columns of ``docs`` are ignored.
+    32-bit integers.  Other columns of ``docs`` are ignored.  ``piece_id`` tells
+    all pieces apart, also those of repeated rows and of documents without an id.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     with open(path, encoding="utf-8") as f:
@@ -122,7 +123,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: i
             yield pd.DataFrame(out, columns=names)
 
     schema = T.StructType(PIECE_FIELDS + [TOKENS_FIELD] * with_tokens)
-    return docs.select("doc_id", "text").mapInPandas(cut, schema)
+    return (docs.select("doc_id", "text").mapInPandas(cut, schema)
+            .withColumn("piece_id", F.monotonically_increasing_id()))
 
 
 class Place(NamedTuple):
@@ -198,18 +200,18 @@ def plan_packing(counts: dict[int, int], capacity: int = CAPACITY) -> list[Place
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces told apart by (doc_id, piece).
+    """Give each piece its ``sequence_id`` and ``offset``, in place of ``piece_id``.
 
     The pieces of a sequence lie side by side from offset 0.  ``length`` must be
-    from 1 to ``capacity``.  No pieces give no rows.
+    from 1 to ``capacity``, and ``piece_id`` unique and the same whenever
+    ``pieces`` is read, as in a written table.  No pieces give no rows.
     """
     spark = pieces.sparkSession
     counts = {r["length"]: r["n"] for r in
               pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     plan = np.array(sorted(plan_packing(counts, capacity)), dtype=np.int64).reshape(-1, 5)
     shared = spark.sparkContext.broadcast(plan)
-    numbered = running_total(pieces.select("doc_id", "piece", "length"), ["length"],
-                             ["doc_id", "piece"], F.lit(1), "rank")
+    numbered = running_total(pieces.select("piece_id", "length"), ["length"], ["piece_id"], F.lit(1), "rank")
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         length, first, each, sequence, offset = shared.value.T
@@ -219,13 +221,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             at = np.searchsorted(keys, (b["length"].to_numpy() << 44) + rank, side="right") - 1
             turn = rank - first[at]
             yield pd.DataFrame({
-                "doc_id": b["doc_id"], "piece": b["piece"],
+                "piece_id": b["piece_id"],
                 "sequence_id": sequence[at] + turn // each[at],
                 "offset": offset[at] + turn % each[at] * length[at]})
 
-    places = numbered.mapInPandas(
-        look_up, "doc_id long, piece int, sequence_id long, offset long")
-    return pieces.join(places, ["doc_id", "piece"])
+    places = numbered.mapInPandas(look_up, "piece_id long, sequence_id long, offset long")
+    return pieces.join(places, "piece_id").drop("piece_id")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -35,6 +35,8 @@ CAPACITY = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = b"\0\0\0\0"  # token id 0
 SEPARATOR = "\x01"
+WORD_END = "</w>"  # how the vocabulary marks the last token of a word
+CHUNK_CHARS = 1 << 19
 CACHED_WORDS = 1_000_000  # about 250 MB in each Python worker
 
 PIECE_FIELDS = [
@@ -54,39 +56,68 @@ class _WordTokens(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.gap = self._ids(SEPARATOR)[0]
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.marks = {mark: self._ids(mark).tobytes() for mark in (",", ".")}
 
     def _ids(self, text: str) -> np.ndarray:
         code = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
         return np.array(code.ids, dtype="<u4")
 
+    def _keep(self, words: list[str], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        data = ids.tobytes()
+        for word, start, end in zip(words, (4 * starts).tolist(), (4 * ends).tolist()):
+            self[word] = data[start:end]
+
     def _learn(self, new: set[str]) -> None:
-        """Encode new words in one call; a final comma or stop has its own token."""
+        """Encode new words together; a final comma or stop has its own token.
+
+        Words of letters end at the tokens that say so; others need a separator.
+        """
         ended = {w: w[:-1] for w in new if w[-1:] in self.marks and w[-2:-1].isalpha()}
         plain = [w for w in (new - ended.keys()) | set(ended.values()) if w not in self]
         for word in (w for w in plain if SEPARATOR in w):
             self[word] = self._ids(word).tobytes()
         plain = [w for w in plain if SEPARATOR not in w]
+        letters = [w for w in plain if w.isalpha()]
+        ids = self._ids(" ".join(letters))
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(letters):
+            self._keep(letters, ids, np.append(0, ends), ends)
+            plain = [w for w in plain if not w.isalpha()]
         ids = self._ids(f" {SEPARATOR} ".join(plain))
-        cuts = np.flatnonzero(ids == self.gap)
-        data = ids.tobytes()
-        for word, start, end in zip(plain, [0, *(4 * cuts + 4).tolist()],
-                                    [*(4 * cuts).tolist(), len(data)]):
-            self[word] = data[start:end]
+        gaps = np.flatnonzero(ids == self.gap)
+        self._keep(plain, ids, np.append(0, gaps + 1), np.append(gaps, len(ids)))
         for word, base in ended.items():
             self[word] = self[base] + self.marks[word[-1]]
 
-    def of(self, text: str) -> bytes:
-        """Ids of a whole text; this tokenizer folds case and never joins words."""
-        folded = text if "\u03a3" in text else text.lower()  # a final sigma folds by its place
-        words = folded.replace("\n", " ").split(" ")
-        codes = list(map(self.get, words))
-        if None in codes:
+    def of(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts; this tokenizer folds case and never joins words."""
+        split = []
+        for text in texts:
+            folded = text if "\u03a3" in text else text.lower()  # a final sigma folds by its place
+            split.append(folded.replace("\n", " ").split(" "))
+        codes = [list(map(self.get, words)) for words in split]
+        unsure = [k for k, known in enumerate(codes) if None in known]
+        if unsure:
             if len(self) > CACHED_WORDS:
                 self.clear()
-            self._learn({w for w in words if w not in self})
-            codes = map(self.__getitem__, words)
-        return b"".join(codes)
+            self._learn({w for k in unsure for w in split[k] if w not in self})
+            for k in unsure:
+                codes[k] = list(map(self.__getitem__, split[k]))
+        return [b"".join(known) for known in codes]
+
+    def of_each(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of every text, read some at a time so that new words are learnt together."""
+        some, held = [], 0
+        for text in texts:
+            some.append(text or "")
+            held += len(some[-1])
+            if held >= CHUNK_CHARS:
+                yield from self.of(some)
+                some, held = [], 0
+        yield from self.of(some)
 
 
 @lru_cache(maxsize=1)
@@ -114,8 +145,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: i
         words = _word_tokens(shared.value)
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = words.of(text or "") + END_OF_DOCUMENT
+            for doc_id, ids in zip(batch["doc_id"], words.of_each(batch["text"])):
+                ids += END_OF_DOCUMENT
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     out.append((doc_id, k, at // 4, len(part) // 4, zlib.crc32(part))

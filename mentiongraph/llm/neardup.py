@@ -257,7 +257,7 @@ def confirmed_links(clusters: DataFrame, texts: DataFrame) -> DataFrame:
 
     ``clusters`` has doc_id, cluster and n_shingles.  A cluster of several blocks
     is settled block by block, with some of its documents in all of them; those
-    that were not connected with these are then compared with every block.
+    outside the largest group that this gives are then compared with every block.
     """
     sets = stored(texts.join(clusters.select("doc_id"), "doc_id", "left_semi")
                   .mapInPandas(_shingle_rows, "doc_id long, items array<long>"), "sets")
@@ -279,9 +279,9 @@ def confirmed_links(clusters: DataFrame, texts: DataFrame) -> DataFrame:
         return links
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     split = split.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    central = split.where("centre").select("component").distinct().withColumn("central", F.lit(True))
-    apart = split.join(central, "component", "left").where("central is null or centre").select("doc_id").withColumn("apart", F.lit(True))
-    second = settled(F.col("apart").isNotNull(), split.join(apart, "doc_id", "left"))
+    sizes = split.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("held"))
+    largest = sizes.groupBy("cluster").agg(F.max_by("component", F.struct("held", "component")).alias("largest"))
+    second = settled(F.col("component") != F.col("largest"), split.join(largest, "cluster"))
     return links.unionByName(stored(second, "links"))
 
 

@@ -52,6 +52,22 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch):
     assert neardup.near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_one_pair_joins_two_families_of_near_duplicates(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK_SHINGLES", 1000)
+    monkeypatch.setattr(neardup, "CENTRES", 2)
+    texts, expected = {}, {}
+    for k in range(3):
+        steps = [prose(40 + k, 200)]
+        for at in (20, 80, 140):
+            steps.append(steps[-1][:at] + prose(50 + k + at, 20) + steps[-1][at + 20:])
+        first, near_first, near_last, last = steps
+        family = [[*words[:-1], f"end{n}"] for words in (first, last) for n in range(20)]
+        for n, words in enumerate([*family, near_first, near_last]):
+            texts[100 * k + n], expected[100 * k + n] = " ".join(words), 100 * k
+    found = {r.doc_id: r.component_id for r in neardup.near_duplicates(documents(spark, texts)).collect()}
+    assert found == expected
+
+
 def test_items_in_long_documents(spark):
     item = prose(3, 40)
     texts = ODD | {1: " ".join(prose(4, 3000) + item + prose(5, 3000)), 2: " ".join(item[:20] + prose(6, 50)),

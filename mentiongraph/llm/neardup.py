@@ -36,7 +36,8 @@ SKETCH = 128
 CANDIDATE_BYTES = 72
 SMALL_NODE = 1024
 BRANCHES = 2
-#: A cluster is settled in blocks of about this many shingles, which share centres.
+#: A cluster is settled in blocks of about this many shingles, which share centres;
+#: with these, a task holds about two blocks at most.
 BLOCK_SHINGLES = 4_000_000
 CENTRES = 64
 CHUNK_BYTES = 1 << 20
@@ -170,12 +171,15 @@ def string_together(sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(ends_a or [left[:0]]), np.concatenate(ends_b or [left[:0]])
 
 
-def settle(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of similar sets that connect whatever similar pairs connect."""
+def settle(sets: list[np.ndarray], group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of similar sets that connect whatever similar pairs connect.
+
+    ``group`` has a number from 0 for each set; sets of one group are connected already.
+    """
     size = np.array([len(s) for s in sets])
     names, item = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.cumsum(size) - size
-    group, waiting = np.arange(len(sets)), np.ones(len(sets), dtype=bool)
+    group, waiting = group.copy(), np.ones(len(sets), dtype=bool)
     ends_a, ends_b = [], []
     while True:
         open_rows = np.flatnonzero(waiting & (group != np.bincount(group).argmax()))
@@ -209,7 +213,7 @@ def _linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _whole_nodes(batches):
             if len(rows) > 1:
                 ids = rows["doc_id"].to_numpy()
-                a, b = settle(rows["items"].tolist())
+                a, b = settle(rows["items"].tolist(), np.unique(rows["component"], return_inverse=True)[1])
                 yield ids[a], ids[b]
     return _pairs(found())
 
@@ -252,37 +256,60 @@ def possible_duplicates(distinct: DataFrame) -> DataFrame:
     return _by_node(small).mapInPandas(_possible, "a long, b long").distinct()
 
 
+def pairs_of_blocks(split: DataFrame) -> DataFrame:
+    """Deal clusters out so that documents not yet connected meet: node, doc_id, component.
+
+    ``split`` has doc_id, cluster, component and n_shingles.  The largest component
+    of a cluster and all other documents are dealt into blocks of their own, half as
+    large as BLOCK_SHINGLES.  Each node holds two blocks, at least one of them of the
+    other documents, so its size doesn't grow with the cluster.
+    """
+    held = split.groupBy("cluster", "component").agg(F.sum("n_shingles").alias("held"))
+    largest = held.groupBy("cluster").agg(F.max_by("component", F.struct("held", "component")).alias("largest"),
+                                          F.max("held").alias("inside"), F.sum("held").alias("total"))
+    count = largest.where("total > inside").select(
+        "cluster", "largest", F.ceil(2 * (F.col("total") - F.col("inside")) / BLOCK_SHINGLES).alias("outer"),
+        F.ceil(2 * F.col("inside") / BLOCK_SHINGLES).alias("inner"))
+    outside, place = F.col("component") != F.col("largest"), F.xxhash64("doc_id", F.lit(2))
+    block = F.when(outside, F.pmod(place, "outer")).otherwise(F.col("outer") + F.pmod(place, "inner"))
+    others = F.col("outer") + F.when(outside, F.col("inner")).otherwise(0)
+    return (split.join(count, "cluster").withColumn("block", block)
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), others - 1))).where("block != other")
+            .select(F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other")).alias("node"),
+                    "doc_id", "component"))
+
+
 def confirmed_links(clusters: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (a, b) of similar full sets that connect all such pairs of a cluster.
 
     ``clusters`` has doc_id, cluster and n_shingles.  A cluster of several blocks
-    is settled block by block, with some of its documents in all of them; those
-    outside the largest group that this gives are then compared with every block.
+    is settled block by block, with up to a block of its documents in all of them;
+    those outside the largest group that this gives then meet every other document
+    in pairs of blocks.
     """
     sets = stored(texts.join(clusters.select("doc_id"), "doc_id", "left_semi")
                   .mapInPandas(_shingle_rows, "doc_id long, items array<long>"), "sets")
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"),
                                              F.count(F.lit(1)).alias("size"))
-    rows = stored(clusters.select("doc_id", "cluster").join(blocks, "cluster").withColumn(
-        "centre", (F.col("blocks") > 1) & (F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / CENTRES)) == 0)), "clusters")
-    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    own = F.array(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("blocks")))
+    one_in = F.greatest(F.ceil(F.col("size") / CENTRES), "blocks")
+    rows = stored(clusters.join(blocks, "cluster").withColumn(
+        "centre", (F.col("blocks") > 1) & (F.pmod(F.xxhash64("doc_id"), one_in) == 0)), "clusters")
 
-    def settled(in_all: F.Column, of: DataFrame) -> DataFrame:
-        dealt = of.select("doc_id", "cluster", F.explode(F.when(in_all, every).otherwise(own)).alias("block"))
-        return _by_node(dealt.join(sets, "doc_id").select(F.xxhash64("cluster", "block").alias("node"), "doc_id", "items")
-                        ).mapInPandas(_linked, "a long, b long")
+    def settled(dealt: DataFrame) -> DataFrame:
+        return stored(_by_node(dealt.join(sets, "doc_id").select("node", "doc_id", "component", "items"))
+                      .mapInPandas(_linked, "a long, b long"), "links")
 
-    links = stored(settled(F.col("centre"), rows), "links")
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    own = F.array(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("blocks")))
+    links = settled(rows.withColumn("block", F.explode(F.when(F.col("centre"), every).otherwise(own)))
+                    .select(F.xxhash64("cluster", "block").alias("node"), "doc_id", F.col("doc_id").alias("component")))
     split = rows.where("blocks > 1")
     if split.isEmpty():
         return links
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
-    split = split.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    sizes = split.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("held"))
-    largest = sizes.groupBy("cluster").agg(F.max_by("component", F.struct("held", "component")).alias("largest"))
-    second = settled(F.col("component") != F.col("largest"), split.join(largest, "cluster"))
-    return links.unionByName(stored(second, "links"))
+    split = stored(split.join(groups, "doc_id", "left").select(
+        "doc_id", "cluster", "n_shingles", F.coalesce("component", "doc_id").alias("component")), "split")
+    return links.unionByName(settled(pairs_of_blocks(split)))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

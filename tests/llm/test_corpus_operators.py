@@ -68,6 +68,18 @@ def test_one_pair_joins_two_families_of_near_duplicates(spark, monkeypatch):
     assert found == expected
 
 
+def test_tasks_hold_two_blocks_of_a_large_cluster(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK_SHINGLES", 4000)
+    shared = prose(60, 35)
+    texts = documents(spark, {k: " ".join(shared + prose(61 + k, 15)) for k in range(600)})
+    clusters = texts.select("doc_id", F.lit(0).cast("long").alias("cluster"), F.lit(46).cast("long").alias("n_shingles"))
+    held, by_node = [], neardup._by_node
+    monkeypatch.setattr(neardup, "_by_node", lambda rows: held.extend(
+        r.held for r in rows.groupBy("node").agg(F.sum(F.size("items")).alias("held")).collect()) or by_node(rows))
+    assert neardup.confirmed_links(clusters, texts).count() == 0
+    assert max(held) <= 2 * neardup.BLOCK_SHINGLES
+
+
 def test_items_in_long_documents(spark):
     item = prose(3, 40)
     texts = ODD | {1: " ".join(prose(4, 3000) + item + prose(5, 3000)), 2: " ".join(item[:20] + prose(6, 50)),

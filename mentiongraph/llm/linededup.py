@@ -1,18 +1,18 @@
-"""Remove passages that recur across documents, by content-defined line chunks.
+"""Remove passages that recur across documents, by content-defined windows of lines.
 
-Each line is hashed, and a rolling hash covers every pair of neighbouring lines.
-A chunk ends where the rolling hash stops recurring in the corpus.  Such cuts
-depend only on what the lines say, so a shared passage gives the same chunk
-wherever it stands in a document.  A long line that recurs is a chunk by itself.
+Each line is hashed, and so is every pair of neighbouring lines.  Where pairs recur
+in the corpus, a window is taken forwards and one backwards from each line, of just
+more than MIN_WORDS words.  Such windows depend only on what the lines say, and
+together they cover a shared passage wherever it stands in a document.
 
-The first copy of a chunk in the corpus stays; later copies go if they have more
-than MIN_WORDS words and their lines are equal byte by byte.  Everything works
-on one small row per line; only documents that lose lines are put together anew.
+A line goes if a window around it occurs as a whole in an earlier document, and its
+lines are equal byte by byte; the first copy stays.  Everything works on one small
+row per line; only documents that lose lines are put together anew.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mentiongraph.llm.common import stored, table
@@ -34,31 +34,58 @@ def document_lines(docs: DataFrame) -> DataFrame:
                     F.col("x.next.hash").alias("next_hash"), F.col("x.next.words").alias("next_words")))
 
 
-def repeated_passages(lines: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Lines to remove and the lines that they copy: doc_id, line, hash, removed."""
-    place = F.struct("doc_id", "line")
+def recurring_runs(lines: DataFrame, min_words: int) -> DataFrame:
+    """Lines in runs whose neighbouring pairs all recur: doc_id, run, line, hash, words.
+
+    Every passage that two documents share lies within one run, but a run can join
+    pairs of different documents.  A line of more than ``min_words`` needs no pair.
+    """
     single = lines.where(F.col("words") > min_words).withColumn("next_hash", F.lit(None).cast("long"))
     rolled = (lines.where(F.col("next_hash").isNotNull()).unionByName(single)
               .withColumn("rolled", F.xxhash64("hash", F.coalesce("next_hash", F.lit(0)), F.col("next_hash").isNull())))
-    shared = stored(
-        rolled.groupBy("rolled").agg(F.min(place).alias("first"), F.max("doc_id").alias("last"))
-        .where(F.col("first.doc_id") < F.col("last")).select("rolled", "first"), "recurring")
-    copies = rolled.join(shared, "rolled").where(F.col("doc_id") > F.col("first.doc_id"))
-
-    pairs = copies.where(F.col("next_hash").isNotNull())
+    shared = stored(rolled.groupBy("rolled").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                    .where("first < last").select("rolled"), "recurring")
+    found = rolled.join(shared, "rolled").repartition("doc_id")
+    here = F.struct("line", "hash", "words")
+    ahead = F.struct((F.col("line") + 1).alias("line"), F.col("next_hash").alias("hash"), F.col("next_words").alias("words"))
+    each = (found.select("doc_id", F.explode(F.when(F.col("next_hash").isNull(), F.array(here)).otherwise(F.array(here, ahead)))
+                         .alias("x")).select("doc_id", "x.*").distinct())
     run = F.col("line") - F.row_number().over(Window.partitionBy("doc_id").orderBy("line"))
-    chunk = Window.partitionBy("doc_id", "run")
-    chunks = (pairs.withColumn("run", run)
-              .withColumn("chunk_words", F.sum("words").over(chunk) + F.max_by("next_words", "line").over(chunk))
-              .where(F.col("chunk_words") > min_words).drop("run", "chunk_words"))
-    gone = chunks.unionByName(copies.where(F.col("next_hash").isNull()))
-    ahead = F.struct((F.col("line") + 1).alias("line"), (F.col("first.line") + 1).alias("first"), F.col("next_hash").alias("hash"))
-    here = F.struct(F.col("line").alias("line"), F.col("first.line").alias("first"), F.col("hash").alias("hash"))
-    each = gone.select("doc_id", F.col("first.doc_id").alias("first_doc"), F.explode(
-        F.when(F.col("next_hash").isNull(), F.array(here)).otherwise(F.array(here, ahead))).alias("x"))
-    sides = F.array(F.struct(F.col("doc_id"), F.col("x.line").alias("line"), F.lit(True).alias("removed")),
-                    F.struct(F.col("first_doc").alias("doc_id"), F.col("x.first").alias("line"), F.lit(False).alias("removed")))
-    return (each.select("x.hash", F.explode(sides).alias("y")).select("y.doc_id", "y.line", "hash", "y.removed")
+    return (each.withColumn("run", run)
+            .withColumn("run_words", F.sum("words").over(Window.partitionBy("doc_id", "run")))
+            .where(F.col("run_words") > min_words).drop("run_words"))
+
+
+def repeated_passages(lines: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Lines to remove and the lines that they copy: doc_id, line, hash, removed."""
+    run = Window.partitionBy("doc_id", "run")
+    runs = stored(recurring_runs(lines, min_words).withColumn("end", F.sum("words").over(run.orderBy("line")))
+                  .withColumn("start", F.col("end") - F.col("words")), "runs")
+    forwards = run.orderBy("start").rangeBetween(0, min_words)
+    backwards = run.orderBy("end").rangeBetween(-min_words, 0)
+
+    def window(over: WindowSpec) -> Column:
+        return F.struct(F.min("line").over(over).alias("line"), F.max("line").over(over).alias("to"),
+                        (F.max("end").over(over) - F.min("start").over(over)).alias("held"),
+                        F.xxhash64(F.collect_list("hash").over(over)).alias("whole"))
+
+    windows = stored(runs.select("doc_id", F.array(window(forwards), window(backwards)).alias("both"))
+                     .select("doc_id", F.explode("both").alias("x")).select("doc_id", "x.*")
+                     .where(F.col("held") > min_words).drop("held"), "windows")
+    known = stored(
+        windows.groupBy("whole").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.max("doc_id").alias("last"))
+        .where(F.col("first.doc_id") < F.col("last")).select("whole", "first"), "known")
+    copies = windows.join(known, "whole").where(F.col("doc_id") > F.col("first.doc_id")).select(
+        "doc_id", "line", F.struct("to", F.col("line").alias("from"), "first").alias("copy"))
+
+    furthest = F.max("copy").over(Window.partitionBy("doc_id").orderBy("line").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow))
+    gone = (runs.select("doc_id", "line", "hash").unionByName(copies, allowMissingColumns=True)
+            .withColumn("copy", furthest).where(F.col("hash").isNotNull() & (F.col("copy.to") >= F.col("line"))))
+    first_line = F.col("copy.first.line") + F.col("line") - F.col("copy.from")
+    sides = F.array(F.struct(F.col("doc_id"), F.col("line"), F.lit(True).alias("removed")),
+                    F.struct(F.col("copy.first.doc_id").alias("doc_id"), first_line.alias("line"), F.lit(False).alias("removed")))
+    return (gone.select("hash", F.explode(sides).alias("y")).select("y.doc_id", "y.line", "hash", "y.removed")
             .groupBy("doc_id", "line", "hash").agg(F.max("removed").alias("removed")))
 
 

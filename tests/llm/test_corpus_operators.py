@@ -100,6 +100,15 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert linededup.remove_repeated_passages(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_short_paragraphs_of_different_documents_stay(spark):
+    short = [" ".join(prose(70 + k, 22)) for k in range(3)]
+    passage = [" ".join(prose(80 + k, 20)) for k in range(4)]
+    texts = {k: f"own {k}\n\n{line}\n\nend {k}" for k, line in enumerate(short)}
+    texts |= {3: "\n\n".join(short), 4: "\n".join(["own 4", *passage]), 5: "\n".join(["", short[0], "", *passage, "", short[1], ""])}
+    found = {r.doc_id: r.text for r in linededup.remove_repeated_passages(documents(spark, texts)).collect()}
+    assert found == texts | {5: "\n".join(["", short[0], "", "", short[1], ""])}
+
+
 def test_packing_is_gapless_and_tight(spark):
     from tokenizers import Tokenizer
     import os

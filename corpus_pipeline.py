@@ -13,14 +13,11 @@ from pyspark.sql import functions as F
 from mentiongraph.llm import decontaminate, linededup, neardup, packing, toxicity
 from mentiongraph.llm.common import stored, table
 
-#: Documents are rejected when they are more likely toxic than not.
-TOXIC_FROM = 0.5
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text a classifier, fitted on the labels table, doesn't reject."""
+    """Documents that a classifier, fitted on the labels table, doesn't predict to be toxic."""
     model = toxicity.train(docs, table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model).where(F.col("score") < TOXIC_FROM).select(*docs.columns)
+    return toxicity.score(docs, model).where(F.col("score") < toxicity.THRESHOLD).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mentiongraph.llm import (chat, decontaminate, linededup, neardup, neighbours, packing, quality, sharding,
                               toxicity, webtext)
 
@@ -182,6 +183,14 @@ def test_toxicity_generalises_to_held_out_and_misspelt_words():
     assert odd[0] == odd[1] == model.bias and odd[2] > odd[3]
 
 
+def test_pipeline_drops_what_is_predicted_toxic(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "table", lambda *_: None)
+    monkeypatch.setattr(toxicity, "train", lambda *_: None)
+    monkeypatch.setattr(toxicity, "score", lambda docs, _: docs.withColumn("score", F.col("text").cast("double")))
+    docs = documents(spark, {1: "0.1", 2: "0.29", 3: "0.3", 4: "0.45", 5: "0.9"})
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, "").collect()) == [1, 2]
+
+
 def test_quality_views_agree_with_labels(spark):
     texts = ODD | {k: " ".join(w + "###" * (k % 2) for w in prose(k, 50)) for k in range(200)}
     labels = spark.createDataFrame([(k, 1 - k % 2) for k in range(80)], "doc_id long, quality int")

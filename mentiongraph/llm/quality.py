@@ -61,7 +61,7 @@ def metadata_features(source: str | None, lang: str | None, n_chars: float | Non
 def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
         yield pd.DataFrame({
-            "doc_id": b["doc_id"], "label": b["label"],
+            "doc_id": b["doc_id"],
             CONTENT: [content_features(t) for t in b["text"]],
             METADATA: [metadata_features(*x) for x in zip(b["source"], b["lang"], b["n_chars"])]})
 
@@ -119,8 +119,9 @@ def co_train(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(
         F.max("quality").cast("double").alias("label"))
     columns = docs.select("doc_id", "text", "source", "lang", F.col("n_chars").cast("double").alias("n_chars"))
-    features = stored(columns.join(known, "doc_id", "left").mapInPandas(
-        _features, f"doc_id long, label double, {CONTENT} array<double>, {METADATA} array<double>"), "features")
+    # Features are taken before the labels are joined, so no text is shuffled.
+    unlabelled = columns.mapInPandas(_features, f"doc_id long, {CONTENT} array<double>, {METADATA} array<double>")
+    features = stored(unlabelled.join(known.hint("merge"), "doc_id", "left"), "features")
     sizes = {CONTENT: len(content_features("")), METADATA: len(metadata_features(None, None, None))}
 
     other = {CONTENT: METADATA, METADATA: CONTENT}

@@ -15,28 +15,38 @@ gets.  Spark numbers the pieces and looks their places up.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from typing import NamedTuple
+from typing import TYPE_CHECKING, NamedTuple
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mentiongraph.llm.common import running_total, stored, table
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 CAPACITY = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = b"\0\0\0\0"  # token id 0
 SEPARATOR = "\x01"
 WORD_END = "</w>"  # how the vocabulary marks the last token of a word
-CHUNK_CHARS = 1 << 19
+#: A comma or stop between a letter and a space always has a token of its own.
+LAST_MARK = r"(\pL)([.,])( |$)"
+CHUNK_CHARS = 1 << 22
 CACHED_WORDS = 1_000_000  # about 250 MB in each Python worker
 
 PIECE_FIELDS = [
@@ -53,16 +63,25 @@ class _WordTokens(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.exact = Tokenizer.from_str(tokenizer_json)
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        # Folded words of letters need no further normalising, and spaces are all that parts them.
+        settings = json.loads(tokenizer_json)
+        settings["normalizer"] = None
+        settings["pre_tokenizer"]["pretokenizers"][0] = {
+            "type": "Split", "pattern": {"String": " "}, "behavior": "Removed", "invert": False}
+        self.letters = Tokenizer.from_str(json.dumps(settings))
         self.gap = self._ids(SEPARATOR)[0]
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
-        self.marks = {mark: self._ids(mark).tobytes() for mark in (",", ".")}
+        # A sigma folds by its place in a word, and special tokens are found before folding.
+        special = [token["content"] for token in settings["added_tokens"]]
+        self.whole = re.compile("|".join(map(re.escape, ["\u03a3", SEPARATOR, *special])))
 
-    def _ids(self, text: str) -> np.ndarray:
-        code = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+    def _ids(self, text: str, tokenizer: Tokenizer | None = None) -> np.ndarray:
+        code = (tokenizer or self.tokenizer).encode_batch_fast([text], add_special_tokens=False)[0]
         return np.array(code.ids, dtype="<u4")
 
     def _keep(self, words: list[str], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
@@ -70,43 +89,46 @@ class _WordTokens(dict):
         for word, start, end in zip(words, (4 * starts).tolist(), (4 * ends).tolist()):
             self[word] = data[start:end]
 
-    def _learn(self, new: set[str]) -> None:
-        """Encode new words together; a final comma or stop has its own token.
+    def _learn(self, new: list[str]) -> None:
+        """Encode new words together.
 
         Words of letters end at the tokens that say so; others need a separator.
         """
-        ended = {w: w[:-1] for w in new if w[-1:] in self.marks and w[-2:-1].isalpha()}
-        plain = [w for w in (new - ended.keys()) | set(ended.values()) if w not in self]
-        for word in (w for w in plain if SEPARATOR in w):
-            self[word] = self._ids(word).tobytes()
-        plain = [w for w in plain if SEPARATOR not in w]
-        letters = [w for w in plain if w.isalpha()]
-        ids = self._ids(" ".join(letters))
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) == len(letters):
-            self._keep(letters, ids, np.append(0, ends), ends)
-            plain = [w for w in plain if not w.isalpha()]
-        ids = self._ids(f" {SEPARATOR} ".join(plain))
+        letters = [w for w in new if w.isalpha()]
+        joined = " ".join(letters)
+        if is_normalized("NFC", joined):
+            ids = self._ids(joined, self.letters)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(letters):
+                self._keep(letters, ids, np.append(0, ends), ends)
+                new = [w for w in new if not w.isalpha()]
+        ids = self._ids(f" {SEPARATOR} ".join(new))
         gaps = np.flatnonzero(ids == self.gap)
-        self._keep(plain, ids, np.append(0, gaps + 1), np.append(gaps, len(ids)))
-        for word, base in ended.items():
-            self[word] = self[base] + self.marks[word[-1]]
+        self._keep(new, ids, np.append(0, gaps + 1), np.append(gaps, len(ids)))
 
     def of(self, texts: list[str]) -> list[bytes]:
-        """Ids of whole texts; this tokenizer folds case and never joins words."""
-        split = []
-        for text in texts:
-            folded = text if "\u03a3" in text else text.lower()  # a final sigma folds by its place
-            split.append(folded.replace("\n", " ").split(" "))
-        codes = [list(map(self.get, words)) for words in split]
-        unsure = [k for k, known in enumerate(codes) if None in known]
-        if unsure:
-            if len(self) > CACHED_WORDS:
-                self.clear()
-            self._learn({w for k in unsure for w in split[k] if w not in self})
-            for k in unsure:
-                codes[k] = list(map(self.__getitem__, split[k]))
-        return [b"".join(known) for known in codes]
+        """Ids of whole texts; this tokenizer folds case and never joins words.
+
+        Arrow finds the distinct words, so that only these are looked up here.
+        """
+        whole = [k for k, text in enumerate(texts) if self.whole.search(text)]
+        folded = [text.lower().replace("\n", " ") for text in texts]
+        for k in whole:
+            folded[k] = ""
+        parted = pc.replace_substring_regex(pa.array(folded, pa.large_string()), LAST_MARK, r"\1 \2\3")
+        split = pc.split_pattern(parted, " ")
+        words = split.values.dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        self._learn([w for w in distinct if w not in self])
+        codes = list(map(self.__getitem__, distinct))
+        _, ends, ids = pa.array(codes, pa.large_binary()).take(words.indices).buffers()
+        cuts = np.frombuffer(ends, dtype=np.int64)[split.offsets.to_numpy()].tolist()
+        found = [ids[a:b].to_pybytes() for a, b in zip(cuts, cuts[1:])]
+        for k in whole:
+            found[k] = self._ids(texts[k], self.exact).tobytes()
+        return found
 
     def of_each(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of every text, read some at a time so that new words are learnt together."""

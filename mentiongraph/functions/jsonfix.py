@@ -15,10 +15,6 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
                "allowUnquotedControlChars": "false", "mode": "PERMISSIVE"}
 
 
-#: Stands behind a text to show where its first value ends.
-END = "end of text"
-
-
 def repair_trailing_commas(text: Column) -> Column:
     """Drop each comma that directly precedes ``]`` or ``}``, outside strings."""
     return F.regexp_replace(text, TRAILING_COMMA, "$1")
@@ -30,8 +26,10 @@ def json_array_elements(text: Column) -> Column:
     Spark's parser stops after the first complete value and would ignore what
     follows it.  So the text is first read as the first of two elements: only when
     the second is then found right behind it does the text hold one value alone.
+    The second is the text's own digest, which no text can contain.
     """
+    end = F.sha2(text, 256)
     trimmed = F.regexp_replace(text, r"\A[ \t\r\n]+|[ \t\r\n]+\z", "")
-    framed = F.from_json(F.concat(F.lit("["), trimmed, F.lit(f',"{END}"]')), "array<string>", STRICT_JSON)
-    alone = trimmed.startswith("[") & (F.size(framed) == 2) & (F.get(framed, F.lit(1)) == END)
+    framed = F.from_json(F.concat(F.lit("["), trimmed, F.lit(',"'), end, F.lit('"]')), "array<string>", STRICT_JSON)
+    alone = trimmed.startswith("[") & (F.size(framed) == 2) & (F.get(framed, F.lit(1)) == end)
     return F.when(alone, F.from_json(text, "array<string>", STRICT_JSON))

@@ -19,6 +19,9 @@ confirmation keeps the candidate at the first occurrence of the whole name,
 so every (name, article row) match appears exactly once, and there is no
 shuffle at all.  The work per title grows with its length, not with the
 dictionary.
+
+A dictionary too large for every task is joined by a shuffle instead.  Then only
+grams and row numbers move; each title moves once, to meet its candidates.
 """
 
 from __future__ import annotations
@@ -26,11 +29,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mentiongraph.session import written
+
 #: Key length: long enough to be selective, short enough for short names.
 GRAM = 4
 
-#: Largest dictionary broadcast to every task; beyond it the gram join shuffles.
-BROADCAST_MAX_DRUGS = 2_000_000
+#: Largest dictionary, in bytes of its names and codes, sent to every task.
+BROADCAST_BELOW = 64 << 20
 
 MENTION_COLUMNS = ["source", "drug", "atccode", "date", "journal_title", "article_title", "id"]
 
@@ -67,7 +72,7 @@ def _first_byte_position(text: str, part: str):
 
 
 def match_mentions(articles: DataFrame, drugs: DataFrame, gram: int = GRAM,
-                   broadcast_max: int = BROADCAST_MAX_DRUGS) -> DataFrame:
+                   broadcast_below: int = BROADCAST_BELOW) -> DataFrame:
     """One row per (drug pair, article row) whose title contains the name.
 
     ``articles`` needs ``article_title`` (other columns are carried);
@@ -81,18 +86,18 @@ def match_mentions(articles: DataFrame, drugs: DataFrame, gram: int = GRAM,
     names = names.withColumn("_key", F.substring(F.col("_drug_lc").cast("binary"), 1, gram))
     # One small aggregate over the dictionary: its size (for the broadcast
     # decision) and the key lengths titles must be cut into.
-    stats = names.agg(F.count(F.lit(1)).alias("n"),
+    held = F.octet_length("drug") + F.octet_length("_drug_lc") + F.coalesce(F.octet_length("atccode"), F.lit(0))
+    stats = names.agg(F.sum(held).alias("bytes"),
                       F.collect_set(F.length("_key")).alias("lengths")).first()
     lengths = sorted(int(x) for x in (stats["lengths"] or []) if x)
     carried = list(articles.columns)
     if not lengths:
         return _empty_mentions(articles)
-    titled = (articles.where(F.length("article_title") > 0)
-              .withColumn("_title_lc", F.lower("article_title"))
-              .withColumn("_title_b", F.col("_title_lc").cast("binary")))
     side = names.select("atccode", "drug", "_drug_lc", F.col("_key").alias("_name_key"))
-    if stats["n"] <= broadcast_max:
-        side = F.broadcast(side)
+    if stats["bytes"] >= broadcast_below:
+        return _match_by_shuffle(articles, side, lengths).select(*carried, "atccode", "drug")
+    side = F.broadcast(side)
+    titled = _folded(articles)
     # The first occurrence of the whole name exists exactly when the title
     # contains the name, and only once per title.  The test reads the name's
     # column, so it runs on join candidates only.
@@ -102,6 +107,21 @@ def match_mentions(articles: DataFrame, drugs: DataFrame, gram: int = GRAM,
     return joined.select(*carried, "atccode", "drug")
 
 
+def _folded(articles: DataFrame) -> DataFrame:
+    """Articles with a title, with its lower-cased text and bytes."""
+    return (articles.where(F.length("article_title") > 0)
+            .withColumn("_title_lc", F.lower("article_title"))
+            .withColumn("_title_b", F.col("_title_lc").cast("binary")))
+
+
+def _match_by_shuffle(articles: DataFrame, names: DataFrame, lengths: list[int]) -> DataFrame:
+    """Candidates by row number and gram first, then one join with the titles to confirm them."""
+    rows = written(articles.withColumn("_row", F.monotonically_increasing_id()), "articles-by-row")
+    grams = _title_grams(_folded(rows).select("_row", "_title_b"), lengths).select("_row", "_key").distinct()
+    found = grams.join(names, F.col("_key") == F.col("_name_key")).select("_row", "atccode", "drug", "_drug_lc")
+    return rows.join(found, "_row").where(F.contains(F.lower("article_title"), F.col("_drug_lc")))
+
+
 def _empty_mentions(articles: DataFrame) -> DataFrame:
     """No usable names: an empty result with the matched schema."""
     return (articles.where(F.lit(False))

@@ -133,7 +133,7 @@ def build_drug_mention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_table(spark, out, "drug_mention", DRUG_MENTION)
 
 
-def graph_json_export(spark: SparkSession, tables_dir: str, n_files: int = 1) -> DataFrame:
+def graph_json_export(spark: SparkSession, tables_dir: str, n_files: int | None = None) -> DataFrame:
     """Export the graph as JSON array files and read the objects back."""
     out = new_run_dir(spark, "graph_json_export")
     sinks.overwrite_table(_graph(spark, tables_dir), out, "drug_mention", DRUG_MENTION)

@@ -95,6 +95,17 @@ DRUG_MENTION = T.StructType([
     T.StructField("clinical_trials_articles", T.ArrayType(ARTICLE_ENTRY)),
 ])
 
+#: One row per drug and article that mentions it.
+MENTIONS = T.StructType([
+    T.StructField("source", T.StringType()),
+    T.StructField("drug", T.StringType()),
+    T.StructField("atccode", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("journal_title", T.StringType()),
+    T.StructField("article_title", T.StringType()),
+    T.StructField("id", T.StringType()),
+])
+
 #: Columns that every load adds to its typed table.
 AUDIT_COLUMNS = ("deleted", "last_updated")
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings every job relies on: UTC for timestamps, ANSI-safe parsing
 # through try_* functions, adaptive execution for runtime re-planning and skew.
@@ -68,6 +68,18 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and read it back, cutting its lineage."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_bytes(df: DataFrame) -> int:
+    """The planner's size of ``df``; for a table read from files, the size of these."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under an output root."""
     return os.path.join(root, name) if "://" not in root else f"{root.rstrip('/')}/{name}"

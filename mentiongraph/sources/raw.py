@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentiongraph.schemas import RAW_SCHEMAS
-from mentiongraph.session import table_path
+from mentiongraph.session import stored_bytes, table_path
 
 
 def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,16 +19,19 @@ def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(tables_dir, f"{name}.parquet"))
 
 
-def spread(df: DataFrame) -> DataFrame:
+#: Only tables of fewer bytes than this are spread; larger ones are never shuffled.
+SPREAD_BELOW = 256 << 20
+
+
+def spread(df: DataFrame, below: int = SPREAD_BELOW) -> DataFrame:
     """Spread rows over every core before CPU-heavy parsing when the scan is narrow.
 
-    A small table stored as one row group scans as a single task.  Only when
-    the scan has fewer partitions than the cluster's default parallelism are
-    the rows redistributed; large inputs already have enough splits and are
-    left as they are, with no shuffle.
+    A small table stored as one row group scans as a single task.  Only such a table,
+    smaller than ``below`` bytes and with fewer partitions than the cluster has cores,
+    is redistributed.  Larger inputs are read as they lie, whatever the core count.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if stored_bytes(df) < below and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 

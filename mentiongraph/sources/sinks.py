@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mentiongraph.session import table_path
+from mentiongraph.session import stored_bytes, table_path, written
 
 
 def overwrite_table(df: DataFrame, root: str | None, name: str,
@@ -41,6 +41,8 @@ def read_table(spark: SparkSession, root: str | None, name: str, schema: T.Struc
 # JSON export -------------------------------------------------------------
 
 EXPORT_NAME = "graph_drug_mention"
+#: Table bytes behind one exported file; its JSON text is several times as long.
+FILE_BYTES = 64 << 20
 
 
 def _export_file_name(shard: int, n_files: int, base: str) -> str:
@@ -50,39 +52,32 @@ def _export_file_name(shard: int, n_files: int, base: str) -> str:
 
 
 def export_json_arrays(df: DataFrame, folder: str, key_cols: list[str],
-                       n_files: int = 1, base_name: str = EXPORT_NAME) -> list[str]:
+                       n_files: int | None = None, base_name: str = EXPORT_NAME) -> list[str]:
     """Write ``df`` as ``n_files`` UTF-8 files, each holding one JSON array.
 
-    Rows are assigned to files by a hash of ``key_cols`` and written one
-    object per line: the first line opens the array, the others start with a
-    comma, the last closes it.  No file is ever built as one string in memory;
-    each file's lines are sorted and streamed by one writer task.  A file
-    with no rows holds ``[]``.  NULL fields are written as ``null``.
+    By default there is one file per started ``FILE_BYTES`` of the table.  Rows are
+    assigned to files by a hash of ``key_cols`` and written one object per line, in key
+    order: the first line opens the array, the others start with a comma, the last
+    closes it.  The lines are written once and each file's ends found by a partial
+    aggregation, so the only task that sees all rows of a file is its writer, which
+    streams them.  A file with no rows holds ``[]``.  NULL fields are written as ``null``.
 
     Earlier output in ``folder`` is replaced.  Returns the file paths.
     """
     spark = df.sparkSession
+    if n_files is None:
+        n_files = max(1, -(-stored_bytes(df) // FILE_BYTES))
     shard = F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(n_files)).cast("int")
     obj = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
-    rows = df.select(shard.alias("shard"), *[F.col(c) for c in key_cols], obj.alias("obj"))
-    from pyspark.sql import Window
-
-    order = [F.col(c).asc_nulls_first() for c in key_cols]
-    w = Window.partitionBy("shard").orderBy(*order)
-    numbered = rows.select(
-        "shard", *key_cols, "obj",
-        F.row_number().over(w).alias("rn"),
-        F.count(F.lit(1)).over(Window.partitionBy("shard")).alias("n"))
-    text = F.concat(F.when(F.col("rn") == 1, F.lit("[")).otherwise(F.lit(",")),
-                    F.col("obj"),
-                    F.when(F.col("rn") == F.col("n"), F.lit("]")).otherwise(F.lit("")))
-    lines = numbered.select("shard", "rn", text.alias("value"))
-    shards = spark.range(n_files).select(F.col("id").cast("int").alias("shard"))
-    empty = (shards.join(lines.select("shard").distinct(), "shard", "left_anti")
-             .select("shard", F.lit(1).alias("rn"), F.lit("[]").alias("value")))
-    out = (lines.unionByName(empty)
-           .repartition("shard")
-           .sortWithinPartitions("shard", "rn"))
+    place = F.struct(*[F.col(c) for c in key_cols], F.monotonically_increasing_id().alias("row"))
+    placed = written(df.select(shard.alias("shard"), place.alias("place"), obj.alias("obj")), "export-lines")
+    ends = placed.groupBy("shard").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    shards = spark.range(n_files).select(F.col("id").cast("int").alias("shard")).join(ends, "shard", "left")
+    text = F.concat(F.when(F.col("place") == F.col("first"), "[").otherwise(","), F.col("obj"),
+                    F.when(F.col("place") == F.col("last"), "]").otherwise(""))
+    out = (shards.join(placed, "shard", "left")
+           .select("shard", "place", F.coalesce(text, F.lit("[]")).alias("value"))
+           .repartition("shard").sortWithinPartitions("shard", "place"))
     staging = folder.rstrip("/")
     (out.select("shard", "value").write.mode("overwrite")
      .partitionBy("shard").text(staging))

@@ -78,9 +78,13 @@ def test_shuffled_dictionary_broadcast_off_gives_same_rows(spark):
     drugs, arts = _frames(spark)
     cols = ["k", "atccode", "drug"]
     want = _rows(mentions.match_mentions(arts, drugs), cols)
-    got = mentions.match_mentions(arts.repartition(3), drugs.repartition(2),
-                                  broadcast_max=0)
+    got = mentions.match_mentions(arts.repartition(3), drugs.repartition(2), broadcast_below=0)
     assert _rows(got, cols) == want
+    # Only row numbers and grams are dealt out by gram; names meet them there.
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    by_gram = plan[plan.index("Join Inner, (_key"):]
+    assert "Project [_row" in by_gram.splitlines()[1] or "Aggregate [_row" in by_gram.splitlines()[1]
+    assert "article_title" not in by_gram.splitlines()[1]
 
 
 def _check_tables(spark, tables_dir):

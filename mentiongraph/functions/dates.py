@@ -23,13 +23,25 @@ _SHAPES = (
 )
 
 
+#: Layouts with a time of day, which is dropped, or a two-digit year from 2000 on, with
+#: their shapes.  Loads don't accept them; a later pass over the rejects may.
+FURTHER_LAYOUTS = (
+    ("yyyy-M-d HH:mm:ss", r"\A\d{4}-\d{1,2}-\d{1,2} \d{2}:\d{2}:\d{2}\z"),
+    ("M/d/yy", r"\A\d{1,2}/\d{1,2}/\d{2}\z"),
+    ("d/M/yy", r"\A\d{1,2}/\d{1,2}/\d{2}\z"),
+)
+
+
 def _try_layout(text: Column, fmt: str, shape: str) -> Column:
     return F.when(F.regexp_like(text, F.lit(shape)), F.try_to_date(text, fmt))
 
 
-def parse_date(text: Column) -> Column:
-    """The date of the first layout that reads the whole text, else NULL."""
-    return F.coalesce(*[_try_layout(text, f, s) for f, s in zip(DATE_FORMATS, _SHAPES)])
+def parse_date(text: Column, further: tuple[tuple[str, str], ...] = ()) -> Column:
+    """The date of the first layout that reads the whole text, else NULL.
+
+    ``further`` holds more layouts and their shapes, tried after the usual ones.
+    """
+    return F.coalesce(*[_try_layout(text, f, s) for f, s in (*zip(DATE_FORMATS, _SHAPES), *further)])
 
 
 def date_layout(text: Column) -> Column:

@@ -58,14 +58,14 @@ def audit_columns(df: DataFrame, run_ts: dt.datetime | str) -> DataFrame:
     return df.withColumns({"deleted": F.lit(False), "last_updated": run_timestamp(run_ts)})
 
 
-def typed_value(text: Column, kind: T.DataType) -> Column:
+def typed_value(text: Column, kind: T.DataType, further: tuple = ()) -> Column:
     """``text`` as a value of type ``kind``; NULL when it doesn't fit.
 
-    Dates may have any of the known layouts.  A number with more decimals than its
+    Dates may have any of the known layouts, or of those in ``further``.  A number with more decimals than its
     column keeps doesn't fit, as it would be rounded.
     """
     if isinstance(kind, T.DateType):
-        return parse_date(text)
+        return parse_date(text, further)
     value = text.try_cast(kind)
     if isinstance(kind, T.DecimalType):
         whole = kind.precision - kind.scale
@@ -73,7 +73,7 @@ def typed_value(text: Column, kind: T.DataType) -> Column:
     return value
 
 
-def classify_csv(lines: DataFrame, spec: CsvSpec, line_col: str = "line") -> DataFrame:
+def classify_csv(lines: DataFrame, spec: CsvSpec, line_col: str = "line", further: tuple = ()) -> DataFrame:
     """Classify every raw line of a CSV source.
 
     Adds ``outcome`` (header, accepted, rejected), ``error`` (reason code of
@@ -96,7 +96,7 @@ def classify_csv(lines: DataFrame, spec: CsvSpec, line_col: str = "line") -> Dat
     df = df.withColumns(cleaned)
     error = F.col("_shape_error")
     df = df.withColumns({f"{name}_text": F.col(name) for name in typed})
-    df = df.withColumns({name: typed_value(F.col(f"{name}_text"), kind) for name, kind in typed.items()})
+    df = df.withColumns({name: typed_value(F.col(f"{name}_text"), kind, further) for name, kind in typed.items()})
     for name in typed:
         error = F.coalesce(error, F.when(F.col(name).isNull(), F.lit(f"cast:{name}")))
     df = df.withColumn("error", F.when(~F.col("_is_header"), error))
@@ -108,7 +108,7 @@ def classify_csv(lines: DataFrame, spec: CsvSpec, line_col: str = "line") -> Dat
     return _fence(df, computed)
 
 
-def classify_json(files: DataFrame, content_col: str = "content") -> DataFrame:
+def classify_json(files: DataFrame, content_col: str = "content", further: tuple = ()) -> DataFrame:
     """Classify the elements of JSON-array publication files.
 
     One output row per array element of a file that parses after trailing
@@ -142,7 +142,7 @@ def classify_json(files: DataFrame, content_col: str = "content") -> DataFrame:
                        .when(F.col("_parsed.date").isNull(), F.lit("null"))
                        .otherwise(F.lit("text"))),
     })
-    df = df.withColumn("date", F.when(F.col("_has_date"), parse_date(F.col("date_text"))))
+    df = df.withColumn("date", F.when(F.col("_has_date"), parse_date(F.col("date_text"), further)))
     error = (F.when(~F.col("_valid"), F.lit("invalid_json"))
              .when(F.col("_has_date") & F.col("date").isNull(), F.lit("cast:date")))
     df = df.withColumns({

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from mentiongraph.operators import cdc, components, drugs, journals, quality, sales
 from mentiongraph.operators import graph as graph_ops
-from mentiongraph.plans import dictionary, jobs
+from mentiongraph.plans import corrections, dictionary, jobs
 from mentiongraph.plans.inputs import DEFAULT_RUN_TS, RawTables
 from mentiongraph.schemas import ARTICLES, DRUG_MENTION, DRUGS, ERRORS
 from mentiongraph.session import new_run_dir, table_path
@@ -150,6 +150,23 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_table(spark, out, "drug_mention", DRUG_MENTION)
 
 
+def reprocess_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected articles that pass once dates with a time or a two-digit year are read."""
+    out = new_run_dir(spark, "reprocess_rejects")
+    jobs.load_clinical_trials(spark, _locations(tables_dir).trial_lines, out, DEFAULT_RUN_TS)
+    _load_publications(spark, tables_dir, out)
+    jobs.consolidate_pubmed(spark, out)
+    return corrections.reprocess_rejects(spark, out)
+
+
+def retract_redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The graph after files delivered twice are taken back from all tables."""
+    out = new_run_dir(spark, "retract_redelivered_files")
+    jobs.full_refresh(spark, _locations(tables_dir), out, table_path(out, "export"), DEFAULT_RUN_TS)
+    lines, files = _delivered(spark, tables_dir)
+    return corrections.retract_files(spark, out, lines | files, redelivered_files(spark, tables_dir))
+
+
 def drug_journal_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per drug and journal of the graph with its number of dates."""
     return graph_ops.graph_journal_pairs(_graph(spark, tables_dir))

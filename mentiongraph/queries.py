@@ -16,7 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentiongraph.operators import cdc, components, drugs, journals, quality, sales
+from mentiongraph.operators import (cdc, components, drugs, influence, journals, names, purchases, quality, sales,
+                                    trends)
 from mentiongraph.operators import graph as graph_ops
 from mentiongraph.plans import corrections, dictionary, jobs
 from mentiongraph.plans.inputs import DEFAULT_RUN_TS, RawTables
@@ -191,8 +192,8 @@ def journal_drug_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_journal_drug_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based distinct drugs per journal."""
-    pairs = journals.pairs_from_mentions(RawTables(spark, tables_dir).mentions)
-    return journals.approx_journal_drug_counts(pairs)
+    mentions = RawTables(spark, tables_dir).mentions
+    return journals.approx_journal_drug_counts(mentions.withColumnRenamed("drug", "drug_name"))
 
 
 def top_journals_by_year(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -272,6 +273,30 @@ def drug_journal_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return components.drug_journal_components(pairs)
 
 
+def longest_name_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions, without names that only occur inside longer names of the dictionary."""
+    t = RawTables(spark, tables_dir)
+    return names.longest_name_mentions(t.mentions, t.drugs)
+
+
+def journal_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Journals scored by their place in the graph of drugs and journals."""
+    return influence.journal_influence(journals.pairs_from_mentions(RawTables(spark, tables_dir).mentions))
+
+
+def drug_mention_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a drug's mentions jump or drop to a new level."""
+    return trends.mention_shifts(RawTables(spark, tables_dir).mentions)
+
+
+def journal_drugs_by_period(spark: SparkSession, tables_dir: str, months: int = 12) -> DataFrame:
+    """Distinct drugs per journal in the year up to each month, from stored monthly summaries."""
+    out = new_run_dir(spark, "journal_drugs_by_period")
+    sketches = trends.monthly_sketches(RawTables(spark, tables_dir).mentions)
+    stored = sinks.overwrite_table(sketches, out, "journal_months")
+    return trends.drugs_by_period(spark.read.schema(sketches.schema).parquet(stored), months)
+
+
 # Delivery quality ---------------------------------------------------------------
 
 def ambiguous_slash_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -379,6 +404,16 @@ def duplicate_product_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.duplicate_product_ids(raw.products(spark, tables_dir))
 
 
+def client_type_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client, product types bought in the same month more often than chance."""
+    return purchases.client_type_affinity(raw.sales(spark, tables_dir), raw.products(spark, tables_dir))
+
+
+def sales_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sale with the last earlier price of its product."""
+    return purchases.sales_price_changes(raw.sales(spark, tables_dir))
+
+
 def sales_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly counts of suspicious sales lines per issue."""
     return sales.sales_anomalies(raw.sales(spark, tables_dir),

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from mentiongraph import queries as q
-from mentiongraph.operators import sales
+from mentiongraph.operators import purchases, sales
 
 CASES = [
     (q.daily_revenue, sales.DAILY_REVENUE_2019_SQL, True),
@@ -17,6 +17,8 @@ CASES = [
     (q.client_retention_cohorts, sales.CLIENT_RETENTION_COHORTS_SQL, False),
     (q.daily_revenue_by_type, sales.DAILY_REVENUE_BY_TYPE_2019_SQL, False),
     (q.unknown_product_sales, sales.UNKNOWN_PRODUCT_SALES_SQL, False),
+    (q.client_type_affinity, purchases.CLIENT_TYPE_AFFINITY_SQL, False),
+    (q.sales_price_changes, purchases.SALES_PRICE_CHANGES_SQL, False),
     (q.duplicate_product_ids, sales.DUPLICATE_PRODUCT_IDS_SQL, False),
 ]
 

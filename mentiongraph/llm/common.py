@@ -24,6 +24,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added if ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def running_total(df: DataFrame, keys: list[str], order: list[str], weight: Column,
                   name: str) -> DataFrame:
     """Add the sum of ``weight`` over the rows before this one with the same ``keys``.

@@ -89,12 +89,12 @@ def repeated_passages(lines: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
             .groupBy("doc_id", "line", "hash").agg(F.max("removed").alias("removed")))
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, counted: str = "removed_lines") -> DataFrame:
     """Documents without later copies of passages of more than ``min_words`` words.
 
     ``doc_id`` must be unique; a passage's copy with the smallest (doc_id, line)
-    stays, and repeats within that document too.  All columns are kept, with
-    ``removed_lines`` added; a null text stays null, and a document that repeats
+    stays, and repeats within that document too.  All columns are kept; the
+    number of removed lines replaces or adds the one called ``counted``.  A null text stays null, and a document that repeats
     others in full ends with an empty text.  Rows without a doc_id stay as they are,
     and so does the text of a doc_id that has several.  No documents give no rows.
     """
@@ -115,7 +115,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     left = joined.withColumn("_gone", gone)
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_gone", i)), "\n")
     return (left.withColumn("text", F.when(F.size("_gone") == 0, F.col("text")).otherwise(kept))
-            .withColumn("removed_lines", F.size("_gone")).drop("_gone", "_marked"))
+            .withColumn(counted, F.size("_gone")).drop("_gone", "_marked"))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -175,9 +175,10 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     return fit([r["text"] for r in rows], toxic, weight)
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """Add ``score`` (0 to 1) to documents, from their whole texts alone.
+def score(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:
+    """Add a score from 0 to 1 to documents, from their whole texts alone.
 
+    It replaces a column called ``name``, if there is one.
     A null or empty text gets the share of toxic documents among the labels.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -196,7 +197,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 out.append(toxic_passages(subwords(chunk), shared.value)[0])
             yield pd.Series(1 / (1 + np.exp(-np.concatenate(out)[:len(texts)])))
 
-    return docs.withColumn("score", toxic_share("text"))
+    return docs.withColumn(name, toxic_share("text"))
 
 
 def _held_out() -> Column:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from typing import NamedTuple
@@ -26,18 +27,23 @@ from mentiongraph.llm.common import stored, table
 #: A container is template when this many different pages of its host hold it.
 RECURS_ON = 5
 
+#: A tag ends at the next ``>`` outside quotes; what meets another tag first is text.  Every
+#: part is possessive, so a page is read in one pass however many tags stay open.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|"
+    r"<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']++|<(?![a-zA-Z/!?])|\"[^\"]*+\"|'[^']*+')*+)>", re.S)
 MARKED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements whose content is not text.
 RAW = frozenset(("script", "style", "noscript", "template", "textarea", "title", "iframe", "svg"))
 VOID = frozenset(("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"))
-#: Elements that are never part of an article, and words in class, id or role that say so.
+#: Elements that are never part of an article.
 ASIDE = frozenset(("nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"))
-ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|popup|modal|"
+#: Names in class, id or role that say the same: whole ones, and some that begin longer ones.
+ASIDE_NAMES = re.compile(
+    r"(?:^|\s)(?:ads?|advert|adverts|advertisement|sponsor|sponsored|promo|banner|cookies?|consent|notice|popup|modal|"
     r"newsletter|subscribe|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|comments?|replies|related|share|"
-    r"social|complementary|contentinfo)(?:$|[\s_-])", re.I)
+    r"social|complementary|contentinfo|"
+    r"(?:ads?|advert|sponsored|cookie|newsletter|nav|sidebar|footer|comments?|social)[-_]\S*)(?=\s|$)", re.I)
 #: Containers may be template; the elements of running text never are.
 CONTAINERS = frozenset(("div", "section", "nav", "header", "footer", "aside", "form", "ul", "ol", "table", "menu", "dialog"))
 BLOCKS = CONTAINERS | frozenset((
@@ -48,52 +54,98 @@ CLOSES = {"li": ("li",), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("t
 
 
 class Block(NamedTuple):
-    """One block of text, the containers around it and where it stands."""
+    """One block of text, the innermost container around it (or -1) and where it stands."""
 
     text: str
-    containers: tuple[int, ...]
+    container: int
     in_article: bool
     aside: bool
 
 
 class Page(NamedTuple):
-    """Blocks in page order, and a hash of each container's whole content."""
+    """Blocks in page order, a hash of each container's whole content, and what each lies in."""
 
     blocks: list[Block]
     containers: list[int]
+    outer: list[int]
 
 
-def _hash(text: str) -> int:
-    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+class _Open(NamedTuple):
+    """An open element and what applied before it."""
+
+    tag: str
+    container: int
+    in_article: bool
+    aside: bool
+    cut: int
+
+
+class _Reader:
+    """Reads a page's tags one by one; a container's hash covers its text and inner hashes."""
+
+    def __init__(self, source: str):
+        self.source, self.hashed = source, 0
+        self.page = Page([], [], [])
+        self.parts: list[str] = []
+        self.stack: list[_Open] = []
+        self.open_tags: Counter[str] = Counter()
+        self.hashes: list = []  # one for each open container
+        self.container, self.in_article, self.aside = -1, False, False
+        self.cut = -1  # where an advert inside running text begins in ``parts``
+
+    def end_block(self) -> None:
+        parts = self.parts if self.cut < 0 else self.parts[:self.cut]
+        text = " ".join(html.unescape("".join(parts)).split())
+        self.parts.clear()
+        self.cut = min(self.cut, 0)
+        if text:
+            self.page.blocks.append(Block(text, self.container, self.in_article, self.aside))
+
+    def hash_to(self, at: int) -> None:
+        if self.hashes:
+            self.hashes[-1].update(self.source[self.hashed:at].encode("utf-8", "replace"))
+        self.hashed = at
+
+    def open(self, tag: str, at: int, aside: bool) -> None:
+        container = -1
+        before = (self.in_article, self.aside, self.cut)
+        if tag in CONTAINERS:
+            self.hash_to(at)
+            container = len(self.page.containers)
+            self.page.containers.append(0)
+            self.page.outer.append(self.container)
+            self.hashes.append(blake2b(digest_size=8))
+            self.container = container
+        if aside and tag not in BLOCKS:
+            self.cut = len(self.parts) if self.cut < 0 else self.cut
+        else:
+            self.aside = self.aside or aside
+        self.in_article = self.in_article or tag == "article"
+        self.stack.append(_Open(tag, container, *before))
+        self.open_tags[tag] += 1
+
+    def close(self, at: int) -> None:
+        """Close the innermost open element."""
+        tag, container, self.in_article, self.aside, cut = self.stack.pop()
+        self.open_tags[tag] -= 1
+        if cut < 0 <= self.cut:
+            del self.parts[self.cut:]
+        self.cut = cut
+        if container >= 0:
+            self.hash_to(at)
+            digest = self.hashes.pop().digest()
+            self.page.containers[container] = int.from_bytes(digest, "big", signed=True)
+            self.container = self.page.outer[container]
+            if self.hashes:
+                self.hashes[-1].update(digest)
 
 
 def parse_page(source: str | None) -> Page:
     """Read a page as browsers do: unclosed and stray tags end where they must."""
     source = source or ""
-    blocks: list[Block] = []
-    hashes: list[int] = []
-    parts: list[str] = []
-    stack: list[tuple[str, int, int, bool, bool]] = []  # tag, container, start, in article, aside
-    in_article = aside = False
-    around: tuple[int, ...] = ()
-
-    def end_block() -> None:
-        text = " ".join(html.unescape("".join(parts)).split())
-        parts.clear()
-        if text:
-            blocks.append(Block(text, around, in_article, aside))
-
-    def close(depth: int, at: int) -> None:
-        nonlocal in_article, aside, around
-        while len(stack) > depth:
-            tag, container, start, in_article, aside = stack.pop()
-            if container >= 0:
-                hashes[container] = _hash(source[start:at])
-                around = around[:-1]
-
-    at = 0
-    for token in iter(lambda: TOKEN.search(source, at), None):
-        parts.append(source[at:token.start()])
+    reader, at = _Reader(source), 0
+    while token := TOKEN.search(source, at):
+        reader.parts.append(source[at:token.start()])
         at, tag = token.end(), (token[2] or "").lower()
         if not tag:
             continue
@@ -102,37 +154,29 @@ def parse_page(source: str | None) -> Page:
             at = end.end() if end else len(source)
             continue
         if tag in BLOCKS:
-            end_block()
+            reader.end_block()
+            if reader.stack and reader.stack[-1].tag == "p":  # holds only text; the next block ends it
+                reader.close(token.start())
         elif tag == "br":
-            parts.append(" ")
+            reader.parts.append(" ")
         if token[1]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is not None:
-                close(depth, token.start())
-        elif tag in BLOCKS or tag in ASIDE or token[3]:
-            if tag in VOID or tag == "a":
-                continue
-            ends = CLOSES.get(tag, ())
-            if ends and stack and stack[-1][0] in ends:
-                close(len(stack) - 1, token.start())
-            if tag == "p":  # holds only text; the next block ends it
-                continue
-            container = -1
-            was = in_article, aside
-            if tag in CONTAINERS:
-                container = len(hashes)
-                hashes.append(0)
-                around = (*around, container)
-            marks = " ".join(x or y or z for x, y, z in MARKED.findall(token[3])) if token[3] else ""
-            outer_header = tag == "header" and not in_article
-            aside = aside or tag in ASIDE or outer_header or bool(
-                marks and tag not in ("body", "html", "article", "main") and ASIDE_WORDS.search(marks))
-            in_article = in_article or tag == "article"
-            stack.append((tag, container, token.start(), *was))
-    parts.append(source[at:])
-    end_block()
-    close(0, len(source))
-    return Page(blocks, hashes)
+            if reader.open_tags[tag]:
+                while reader.stack[-1].tag != tag:
+                    reader.close(token.start())
+                reader.close(token.start())
+            continue
+        marks = " ".join(x or y or z for x, y, z in MARKED.findall(token[3])) if token[3] else ""
+        marked = bool(marks and tag not in ("body", "html", "article", "main") and ASIDE_NAMES.search(marks))
+        if tag in VOID or not (marked or tag in ASIDE or tag in BLOCKS and tag != "p"):
+            continue
+        if reader.stack and reader.stack[-1].tag in CLOSES.get(tag, ()):
+            reader.close(token.start())
+        reader.open(tag, token.start(), marked or tag in ASIDE or tag == "header" and not reader.in_article)
+    reader.parts.append(source[at:])
+    reader.end_block()
+    while reader.stack:
+        reader.close(len(source))
+    return reader.page
 
 
 def main_text(page: Page, template: frozenset[int]) -> str:
@@ -141,9 +185,10 @@ def main_text(page: Page, template: frozenset[int]) -> str:
     A page with an article element has its text there; any other page anywhere.
     """
     known = any(b.in_article for b in page.blocks)
-    return "\n".join(
-        b.text for b in page.blocks
-        if not b.aside and b.in_article == known and template.isdisjoint(page.containers[c] for c in b.containers))
+    gone = [False]  # the last place stands for no container
+    for held, outer in zip(page.containers, page.outer):
+        gone.insert(-1, held in template or gone[outer])
+    return "\n".join(b.text for b in page.blocks if not b.aside and b.in_article == known and not gone[b.container])
 
 
 def extract_text(pages: DataFrame, recurs_on: int = RECURS_ON) -> DataFrame:
@@ -159,7 +204,8 @@ def extract_text(pages: DataFrame, recurs_on: int = RECURS_ON) -> DataFrame:
             out = []
             for page_id, source in zip(b["page_id"], b["html"]):
                 page = parse_page(source)
-                same = zlib.crc32("\n".join(x.text for x in page.blocks if x.in_article or not x.containers).encode("utf-8", "replace"))
+                own = [x.text for x in page.blocks if x.in_article] or [x.text for x in page.blocks]
+                same = zlib.crc32("\n".join(own).encode("utf-8", "replace"))
                 out += [(page_id, h, same) for h in set(page.containers)]
             yield pd.DataFrame(out, columns=["page_id", "container", "content"])
 

@@ -1,8 +1,13 @@
 """Rows without an id, repeated rows and nulls in every column have a defined result."""
 
+import os
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+import corpus_pipeline
 from mentiongraph.llm import (chat, decontaminate, linededup, neardup, neighbours, packing, quality, sharding,
                               toxicity, webtext)
 
@@ -79,3 +84,24 @@ def test_pages_and_conversations(spark):
                                   "conv_id long, turn long, role string, text string")
     digests = chat.conversation_digests(chat.reply_examples(talks))
     assert rows_of(digests, "conv_id", "n_turns", "loss_chars") == [(None, 2, 0), (1, 3, 2)]
+
+
+# Made-up texts: each has something that a tokenizer treats in a way of its own.
+@pytest.mark.parametrize("text", [
+    "a <|endoftext|> B", "<|ENDOFTEXT|> x", "ΣΣ. İ. x", "İ.", "a\x01b", "it's 12,5. don't\t x  y ", "", " \n", "x,.",
+    "été Å,", "Å가 가.", "ǅ ß ﬁ.", "中文，ok.", "a b c", ".., ..", "\U0001f600."])
+def test_ids_equal_the_plain_tokenizer(text):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE), encoding="utf-8") as f:
+        settings = f.read()
+    plain = Tokenizer.from_str(settings).encode(text, add_special_tokens=False).ids
+    assert list(packing._WordTokens(settings).of_each(["some, words.", text, None]))[1] == np.array(plain, dtype="<u4").tobytes()
+
+
+def test_filtering_stages_keep_columns_of_any_name(spark, tmp_path):
+    labels = spark.createDataFrame([(1, 0), (2, 0)], "doc_id long, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    rows = [(1, A, "kept", 7.0), (2, f"{A}\n{B}", "kept", 8.0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, removed_lines string, Score double")
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_repeated_passages):
+        docs = stage(spark, docs, str(tmp_path))
+    assert rows_of(docs, *docs.columns) == [(1, A, "kept", 7.0), (2, B, "kept", 8.0)]

@@ -11,19 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentiongraph.llm import decontaminate, linededup, neardup, packing, toxicity
-from mentiongraph.llm.common import stored, table
+from mentiongraph.llm.common import free_name, stored, table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier, fitted on the labels table, doesn't predict to be toxic."""
     model = toxicity.train(docs, table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model).where(F.col("score") < toxicity.THRESHOLD).select(*docs.columns)
+    score = free_name(docs, "score")
+    return toxicity.score(docs, model, score).where(F.col(score) < toxicity.THRESHOLD).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier one has; those left empty go."""
-    left = linededup.remove_repeated_passages(docs)
-    changed = F.col("removed_lines") > 0
+    removed = free_name(docs, "removed_lines")
+    left = linededup.remove_repeated_passages(docs, counted=removed)
+    changed = F.col(removed) > 0
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         left = left.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(kind))

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from mentiongraph.operators import (cdc, components, drugs, influence, journals, names, purchases, quality, sales,
                                     trends)
+from mentiongraph.operators import forecast
 from mentiongraph.operators import graph as graph_ops
-from mentiongraph.plans import corrections, dictionary, jobs
+from mentiongraph.plans import corrections, dictionary, jobs, sales_reports
 from mentiongraph.plans.inputs import DEFAULT_RUN_TS, RawTables
 from mentiongraph.schemas import ARTICLES, DRUG_MENTION, DRUGS, ERRORS
 from mentiongraph.session import new_run_dir, table_path
@@ -414,6 +415,18 @@ def sales_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return purchases.sales_price_changes(raw.sales(spark, tables_dir))
 
 
+def refresh_sales_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the sales reports of all years; returns the summary by month, year and product type."""
+    return sales_reports.refresh_sales_reports(spark, raw.sales(spark, tables_dir), raw.products(spark, tables_dir),
+                                               new_run_dir(spark, "refresh_sales_reports"))
+
+
+def revenue_forecast(spark: SparkSession, tables_dir: str, first_day: dt.date = dt.date(2021, 1, 1),
+                     days: int = 364) -> DataFrame:
+    """Revenue expected on each day from ``first_day`` on, learned from the sales before it."""
+    return forecast.revenue_forecast(raw.sales(spark, tables_dir), first_day, days)
+
+
 def sales_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly counts of suspicious sales lines per issue."""
     return sales.sales_anomalies(raw.sales(spark, tables_dir),

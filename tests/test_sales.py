@@ -7,6 +7,7 @@ import pytest
 
 from mentiongraph import queries as q
 from mentiongraph.operators import purchases, sales
+from mentiongraph.plans import sales_reports
 
 CASES = [
     (q.daily_revenue, sales.DAILY_REVENUE_2019_SQL, True),
@@ -19,6 +20,7 @@ CASES = [
     (q.unknown_product_sales, sales.UNKNOWN_PRODUCT_SALES_SQL, False),
     (q.client_type_affinity, purchases.CLIENT_TYPE_AFFINITY_SQL, False),
     (q.sales_price_changes, purchases.SALES_PRICE_CHANGES_SQL, False),
+    (q.refresh_sales_reports, sales_reports.SALES_SUMMARY_SQL, False),
     (q.duplicate_product_ids, sales.DUPLICATE_PRODUCT_IDS_SQL, False),
 ]
 

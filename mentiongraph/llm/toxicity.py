@@ -5,6 +5,10 @@ or unseen word shares most vectors with the words it resembles.  The vectors of
 a passage are averaged and go into a linear softmax; vectors and softmax are
 trained together in numpy.  A long document is as toxic as its most toxic
 passage, so training and scoring both look at every window of PASSAGE words.
+
+Few labelled documents are easily learnt by heart from their rare words.  Only grams
+that occur more often, or less, in toxic documents than chance explains are therefore
+trained; all others count as neutral.
 """
 
 from __future__ import annotations
@@ -22,7 +26,9 @@ from mentiongraph.llm.common import table
 GRAMS = (3, 4, 5, 6)
 BUCKET_BITS = 18
 DIMENSIONS = 8
-PASSAGE = 24
+PASSAGE = 8
+#: Standard deviations by which a gram's count in toxic documents must differ from chance.
+MIN_EVIDENCE = 2.0
 EPOCHS = 20
 BATCH = 32
 SOFTMAX_RATE, VECTOR_RATE = 0.1, 20.0
@@ -107,11 +113,24 @@ def toxic_passages(texts: Subwords, model: Model) -> tuple[np.ndarray, np.ndarra
     return odds, start, end
 
 
+def evidence(texts: Subwords, toxic: np.ndarray) -> np.ndarray:
+    """By how many standard deviations each bucket's count of toxic documents exceeds chance.
+
+    The variance has 1 added, so that a gram of one or two documents proves nothing.
+    """
+    bounds = np.append(texts.word_starts, len(texts.buckets))[texts.first_word]
+    counts = np.zeros((2, 1 << BUCKET_BITS))
+    for label, a, b in zip(toxic.astype(int), bounds[:-1], bounds[1:]):
+        counts[label, np.unique(texts.buckets[a:b][texts.valid[a:b]])] += 1
+    share, total = toxic.mean(), counts.sum(axis=0)
+    return ((counts[1] - share * total) / np.sqrt(share * (1 - share) * total + 1)).astype(np.float32)
+
+
 def fit(texts: list[str | None], toxic: np.ndarray, weight: np.ndarray, seed: int = 0) -> Model:
     """Train embeddings and softmax together; ``weight`` counts each text.
 
-    The first epochs average whole texts, the others each text's most toxic
-    passage.  With no texts, or labels of one class, every score is that prior.
+    Every epoch averages each text's most toxic passage; the first ones go by the
+    grams' evidence, the others by what was learnt.  With no texts, or labels of one class, every score is that prior.
     """
     total = max(weight.sum(), 1e-9)
     prior = float(np.clip((weight * toxic).sum() / total, 1e-3, 1 - 1e-3))
@@ -123,14 +142,17 @@ def fit(texts: list[str | None], toxic: np.ndarray, weight: np.ndarray, seed: in
     vectors = rng.uniform(-1, 1, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32) / DIMENSIONS
     softmax = rng.normal(0, 1, (2, DIMENSIONS)).astype(np.float32)
     grams = subwords(texts)
+    found = evidence(grams, toxic)
+    telling = np.abs(found) >= MIN_EVIDENCE
+    vectors[~telling] = 0
     positions = np.append(grams.word_starts, len(grams.buckets))
     labels = np.stack([1 - toxic, toxic], axis=1)
     scale = weight / weight.mean()
     start, end = grams.first_word[:-1].copy(), grams.first_word[1:].copy()
     for epoch in range(EPOCHS):
         left = 1 - epoch / EPOCHS
-        if epoch >= 3:
-            model = Model(vectors @ (softmax[1] - softmax[0]), float(bias[1] - bias[0]))
+        if epoch == 0 or epoch >= 3:
+            model = Model(vectors @ (softmax[1] - softmax[0]) if epoch else found, float(bias[1] - bias[0]))
             for first in range(0, len(texts), 200):  # keeps working copies small
                 some = slice(first, min(first + 200, len(texts)))
                 _, a, b = toxic_passages(_texts_from(grams, some.start, some.stop), model)
@@ -153,7 +175,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, weight: np.ndarray, seed: in
                                for c in (0, 1)], axis=1) @ softmax
             softmax -= SOFTMAX_RATE * left * (error.T @ mean / len(bags)).astype(np.float32)
             bias -= SOFTMAX_RATE * left * error.mean(axis=0)
-            vectors[used] -= VECTOR_RATE * left * toward
+            vectors[used] -= VECTOR_RATE * left * toward * telling[used, None]
     return Model(vectors @ (softmax[1] - softmax[0]), float(bias[1] - bias[0]))
 
 

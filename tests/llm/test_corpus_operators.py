@@ -183,10 +183,33 @@ def test_toxicity_generalises_to_held_out_and_misspelt_words():
     assert odd[0] == odd[1] == model.bias and odd[2] > odd[3]
 
 
+def test_toxicity_learns_from_few_labels():
+    # Made-up documents of 200 words; every eighth holds one of three bad words, spelt in two ways.
+    bad = ["grumblefool", "snarkwit", "blathergoon", "grumblefoool", "snarrkwit", "blathergooon"]
+    texts = [" ".join(prose(k, 100) + [bad[k // 8 % 6]] * (k % 8 == 0) + prose(k + 9000, 100)) for k in range(640)]
+    toxic = (np.arange(640) % 8 == 0).astype(float)
+    model = toxicity.fit(texts[:240], toxic[:240], np.ones(240))
+    found = 1 / (1 + np.exp(-toxicity.toxic_passages(toxicity.subwords(texts[240:]), model)[0])) >= toxicity.THRESHOLD
+    assert found[toxic[240:] == 1].mean() > 0.8 and found[toxic[240:] == 0].mean() < 0.02
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    texts = {k: " ".join(prose(k, 30) + ["snarkwit"] * (k % 2)) for k in range(120)}
+    scores = []
+    for flipped in (0, 1):
+        folder = tmp_path / str(flipped)
+        labels = [(k, k % 2 ^ (flipped if zlib.crc32(str(k).encode()) % 4 == 2 else 0)) for k in texts]
+        documents(spark, texts).write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+        scores.append({r.doc_id: (r.held_out, r.score) for r in toxicity.toxic_documents(spark, str(folder)).collect()})
+    assert scores[0] == scores[1]
+    assert all(held == (zlib.crc32(str(k).encode()) % 4 == 2) for k, (held, _) in scores[0].items())
+
+
 def test_pipeline_drops_what_is_predicted_toxic(spark, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "table", lambda *_: None)
     monkeypatch.setattr(toxicity, "train", lambda *_: None)
-    monkeypatch.setattr(toxicity, "score", lambda docs, _: docs.withColumn("score", F.col("text").cast("double")))
+    monkeypatch.setattr(toxicity, "score", lambda docs, _, name: docs.withColumn(name, F.col("text").cast("double")))
     docs = documents(spark, {1: "0.1", 2: "0.29", 3: "0.3", 4: "0.45", 5: "0.9"})
     assert sorted(r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, "").collect()) == [1, 2]
 

@@ -4,6 +4,7 @@ import glob
 import json
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from mentiongraph.operators import components
@@ -66,3 +67,23 @@ def test_components_match_union_find(spark):
            ((r["component_drug_name"], r["component_atc_code"]), r["component_drugs"])
            for r in components.drug_journal_components(pairs).collect()}
     assert got == _union_find(edges)
+
+
+def test_long_arrays_are_written_in_pieces(spark, tmp_path):
+    # Made-up rows: a long array, an empty one and a missing one, with null and quoted values.
+    entries = [(None if k % 7 == 0 else f'"{k}",\n', str(k)) for k in range(1000)]
+    table = spark.createDataFrame([("a", entries), ("b", []), ("c", None)], "name string, entries array<struct<title string, id string>>")
+    path, = sinks.export_json_arrays(table, str(tmp_path / "export"), ["name"], n_files=1)
+    with open(path.removeprefix("file:"), encoding="utf-8") as handle:
+        lines = handle.read()
+    assert max(map(len, lines.splitlines())) < 100
+    assert json.loads(lines) == [{"name": "a", "entries": [{"title": t, "id": i} for t, i in entries]},
+                                 {"name": "b", "entries": []}, {"name": "c", "entries": None}]
+
+
+def test_rows_with_long_arrays_get_row_groups_of_their_own(spark, tmp_path):
+    texts = F.transform(F.sequence(F.lit(1), F.lit(9000)), lambda k: F.sha2(F.concat("id", k).cast("string"), 512))
+    table = spark.range(40).coalesce(1).select("id", texts.alias("texts"))
+    sinks.overwrite_table(table, str(tmp_path), "long")
+    part, = glob.glob(str(tmp_path / "long" / "part-*"))
+    assert pq.ParquetFile(part).metadata.num_row_groups > 1

@@ -17,7 +17,10 @@ from pyspark.sql import types as T
 from mentiongraph.operators.sales import MONEY, amount
 from mentiongraph.schemas import SALES
 from mentiongraph.streaming.common import latest_snapshot, upsert_snapshot
-from mentiongraph.streaming.ingest import file_stream, run_available
+from mentiongraph.streaming.ingest import run_available
+
+#: Size of the files that one batch takes.
+BATCH_BYTES = 128 << 20
 
 DAILY = T.StructType([
     T.StructField("date", T.DateType()),
@@ -27,9 +30,13 @@ DAILY = T.StructType([
 
 
 def daily_revenue_stream(spark: SparkSession, landing: str, out_root: str, checkpoint: str,
-                         table: str = "daily_revenue", files_per_batch: int = 8) -> None:
-    """Stream sales line files into the keyed daily revenue table."""
-    sales = file_stream(spark, landing, SALES, files_per_batch)
+                         table: str = "daily_revenue", bytes_per_batch: int = BATCH_BYTES) -> None:
+    """Stream sales line files into the keyed daily revenue table.
+
+    A batch takes files up to a total size, so many small files don't make many batches.
+    """
+    sales = (spark.readStream.schema(SALES).option("maxBytesPerTrigger", bytes_per_batch)
+             .option("recursiveFileLookup", "true").parquet(landing))
     zero = F.lit(0).cast("decimal(23,2)")
     per_day = (sales.where(F.col("date").isNotNull())
                .groupBy("date")

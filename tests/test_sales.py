@@ -4,10 +4,14 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from mentiongraph import queries as q
 from mentiongraph.operators import purchases, sales
 from mentiongraph.plans import sales_reports
+from mentiongraph.schemas import SALES
+from mentiongraph.streaming import sales as stream_sales
+from mentiongraph.streaming.common import committed_batches
 
 CASES = [
     (q.daily_revenue, sales.DAILY_REVENUE_2019_SQL, True),
@@ -61,3 +65,14 @@ def test_daily_revenue_sorts_by_calendar_date(spark):
                                      "prod_price decimal(12,2), prod_qty int")
     got = [tuple(r) for r in sales.daily_revenue(df, 2019).collect()]
     assert got == [("02/01/2019", Decimal("2.00")), ("01/02/2019", Decimal("3.00"))]
+
+
+def test_many_small_files_are_streamed_in_one_batch(spark, tmp_path):
+    # Made-up sales, one line a file.
+    lines = spark.range(20).selectExpr("date'2020-01-01' as date", "cast(2 as int) as prod_qty", "cast(1.5 as decimal(12,2)) as prod_price")
+    rows = lines.select(*[F.col(f.name).cast(f.dataType) if f.name in lines.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                          for f in SALES.fields])
+    rows.repartition(20).write.parquet(str(tmp_path / "landing"))
+    stream_sales.daily_revenue_stream(spark, str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert len(committed_batches(spark, str(tmp_path / "out"), "daily_revenue")) == 1
+    assert [(r.ventes, r.lines) for r in stream_sales.read_daily_revenue(spark, str(tmp_path / "out")).collect()] == [(60, 20)]

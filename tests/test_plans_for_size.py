@@ -1,6 +1,11 @@
 """Choices that depend on the size of the input."""
 
+import datetime as dt
+
 from mentiongraph.functions.jsonfix import json_array_elements
+from mentiongraph.operators import drugs, graph, ingest, mentions, names, trends
+from mentiongraph.plans import compaction
+from mentiongraph.schemas import MENTIONS
 from mentiongraph.session import written
 from mentiongraph.sources import raw, sinks
 
@@ -29,3 +34,24 @@ def test_text_behind_an_array_makes_it_invalid(spark):
     files = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, text string")
     assert [r[0] for r in files.orderBy("k").select(json_array_elements(files.text)).collect()] == [
         ["1", "2"], None, None, [], None, None]
+
+
+def _made_up_mentions(spark):
+    rows = [(s, d, "A", dt.date(2020, m, 1), j, "t", str(m)) for s, d, m, j in (
+        ("trial", "X", 1, None), ("pubmed", "X", 2, None), ("pubmed", "X", 3, "J"), ("trial", "Y", 1, "J"))]
+    return written(spark.createDataFrame(rows, MENTIONS), "made-up-mentions")
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_misspelt_words_are_broadcast_or_meet_row_numbers(spark):
+    listed = spark.createDataFrame([("A", "Aspirin"), ("B", "Betaxolol")], "atccode string, drug string")
+    articles = written(spark.createDataFrame(
+        [("trial", None, "J", "asprin and Betaxolol, asprin", "1"), ("pubmed", None, None, "betaxolal", "2"), ("trial", None, None, None, "3")],
+        "source string, date date, journal_title string, article_title string, id string"), "made-up-articles")
+    few, many = (names.misspelt_mentions(articles, listed, broadcast_below=below) for below in (1 << 20, 0))
+    assert sorted((r.id, r.drug, r.written) for r in few.collect()) == [("1", "Aspirin", "asprin"), ("2", "Betaxolol", "betaxolal")]
+    assert few.exceptAll(many).count() == many.exceptAll(few).count() == 0
+    assert "Exchange hash" not in few._jdf.queryExecution().executedPlan().toString()

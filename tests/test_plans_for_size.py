@@ -55,3 +55,11 @@ def test_misspelt_words_are_broadcast_or_meet_row_numbers(spark):
     assert sorted((r.id, r.drug, r.written) for r in few.collect()) == [("1", "Aspirin", "asprin"), ("2", "Betaxolol", "betaxolal")]
     assert few.exceptAll(many).count() == many.exceptAll(few).count() == 0
     assert "Exchange hash" not in few._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_of_a_valid_file_do_not_repeat_its_text(spark):
+    files = spark.createDataFrame([("p", '[{"id": "1"}, {"id": "2"}]'), ("q", "[")], "path string, content string")
+    classified = ingest.classify_json(files)
+    assert "content" not in classified.columns
+    kept = ingest.outcomes(classified, ["id"])
+    assert sorted(map(tuple, kept.collect()), key=str) == [("1", None, None, "accepted"), ("2", None, None, "accepted"), (None, "invalid_json", "[", "rejected")]

@@ -5,17 +5,19 @@ name as a literal substring: no word boundaries, no accent folding, and
 characters such as ``.`` or ``+`` are literal.
 
 Testing every (article, drug) pair costs articles x drugs.  Instead each name
-is keyed by the first ``k`` bytes of its lower-cased UTF-8 form (the whole name
-when shorter) and each title is cut into its byte substrings of the key
-lengths in use.  Bytes, not characters: a character offset into a UTF-8 string
+is keyed by the first bytes of its lower-cased UTF-8 form, 4, 8 or 12 of them
+(the whole name when shorter), and each title is cut into its byte substrings of
+the key lengths in use.  Names share their first syllables, so with short keys
+alone the candidates of a title would grow with the dictionary.  Bytes, not characters: a character offset into a UTF-8 string
 is found by scanning from its start, which makes cutting every position of a
 long title quadratic, while a byte offset is direct.  For valid UTF-8 a name
-occurs in a title as characters exactly when it occurs as bytes.
+occurs in a title as characters exactly when it occurs as bytes.  Keys are joined by
+their hash, a number being looked up far faster than bytes; the confirmation is exact.
 
 The explosion, the broadcast hash join on the gram and the confirmation are
 fused into one whole-stage-generated stage: carried columns stay references
 into the input row, and only confirmed matches are materialised.  The
-confirmation keeps the candidate at the first occurrence of the whole name,
+confirmation compares the whole name at the key's place, and keeps its first occurrence,
 so every (name, article row) match appears exactly once, and there is no
 shuffle at all.  The work per title grows with its length, not with the
 dictionary.
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 
 from mentiongraph.session import written
 
-#: Key length: long enough to be selective, short enough for short names.
+#: Keys are one to three times this many bytes long, as long as the name allows.
 GRAM = 4
 
 #: Largest dictionary, in bytes of its names and codes, sent to every task.
@@ -53,7 +55,7 @@ def tag_articles(trials: DataFrame, pubmed: DataFrame) -> DataFrame:
 
 
 def _title_grams(titled: DataFrame, lengths: list[int]) -> DataFrame:
-    """One row per (article row, byte position, key length) with its gram ``_key``.
+    """One row per (article row, byte position, key length) with the hash ``_key`` of its gram.
 
     ``explode`` and binary ``substr`` are compiled by whole-stage code
     generation; a binary offset is direct, unlike a character offset.
@@ -61,7 +63,7 @@ def _title_grams(titled: DataFrame, lengths: list[int]) -> DataFrame:
     with_n = titled.select("*", F.explode(F.array(*[F.lit(x) for x in lengths])).alias("_n"))
     last = F.greatest(F.length("_title_b") - F.col("_n") + 1, F.lit(1))
     with_pos = with_n.select("*", F.explode(F.sequence(F.lit(1), last)).alias("_pos"))
-    return with_pos.withColumn("_key", F.col("_title_b").substr(F.col("_pos"), F.col("_n")))
+    return with_pos.withColumn("_key", F.xxhash64(F.col("_title_b").substr(F.col("_pos"), F.col("_n"))))
 
 
 def _first_byte_position(text: str, part: str):
@@ -83,7 +85,9 @@ def match_mentions(articles: DataFrame, drugs: DataFrame, gram: int = GRAM,
     names = (dictionary(drugs)
              .where(F.length("drug") > 0)
              .withColumn("_drug_lc", F.lower("drug")))
-    names = names.withColumn("_key", F.substring(F.col("_drug_lc").cast("binary"), 1, gram))
+    size = F.octet_length("_drug_lc")
+    key_size = F.when(size < gram, size).otherwise(F.least(F.floor(size / gram).cast("int"), F.lit(3)) * gram)
+    names = names.withColumn("_key", F.col("_drug_lc").cast("binary").substr(F.lit(1), key_size))
     # One small aggregate over the dictionary: its size (for the broadcast
     # decision) and the key lengths titles must be cut into.
     held = F.octet_length("drug") + F.octet_length("_drug_lc") + F.coalesce(F.octet_length("atccode"), F.lit(0))
@@ -93,17 +97,19 @@ def match_mentions(articles: DataFrame, drugs: DataFrame, gram: int = GRAM,
     carried = list(articles.columns)
     if not lengths:
         return _empty_mentions(articles)
-    side = names.select("atccode", "drug", "_drug_lc", F.col("_key").alias("_name_key"))
+    side = names.select("atccode", "drug", "_drug_lc", F.xxhash64("_key").alias("_name_key"))
     if stats["bytes"] >= broadcast_below:
         return _match_by_shuffle(articles, side, lengths).select(*carried, "atccode", "drug")
-    side = F.broadcast(side)
+    side = F.broadcast(side.withColumn("_drug_b", F.col("_drug_lc").cast("binary")))
     titled = _folded(articles)
+    # Comparing bytes in place is cheap, so few candidates are searched for their first occurrence.
+    here = F.col("_title_b").substr(F.col("_pos"), F.length("_drug_b")) == F.col("_drug_b")
     # The first occurrence of the whole name exists exactly when the title
     # contains the name, and only once per title.  The test reads the name's
     # column, so it runs on join candidates only.
     first_occurrence = _first_byte_position("_title_lc", "_drug_lc") == F.col("_pos")
     joined = _title_grams(titled, lengths).join(
-        side, (F.col("_key") == F.col("_name_key")) & first_occurrence)
+        side, (F.col("_key") == F.col("_name_key")) & here & first_occurrence)
     return joined.select(*carried, "atccode", "drug")
 
 

@@ -57,6 +57,15 @@ def test_misspelt_words_are_broadcast_or_meet_row_numbers(spark):
     assert "Exchange hash" not in few._jdf.queryExecution().executedPlan().toString()
 
 
+def test_keys_grow_with_the_names(spark, monkeypatch):
+    used, grams = [], mentions._title_grams
+    monkeypatch.setattr(mentions, "_title_grams", lambda titled, sizes: used.append(sizes) or grams(titled, sizes))
+    listed = spark.createDataFrame([("A", n) for n in ("abc", "abcd5", "abcdefgh9", "abcdefghijklmnopq")], "atccode string, drug string")
+    titles = spark.createDataFrame([("xabcdefghijklmnopqx",), ("abcdefgh9 abcd5",)], "article_title string")
+    assert sorted(r.drug for r in mentions.match_mentions(titles, listed).collect()) == ["abc", "abc", "abcd5", "abcdefgh9", "abcdefghijklmnopq"]
+    assert used == [[3, 4, 8, 12]]
+
+
 def test_rows_of_a_valid_file_do_not_repeat_its_text(spark):
     files = spark.createDataFrame([("p", '[{"id": "1"}, {"id": "2"}]'), ("q", "[")], "path string, content string")
     classified = ingest.classify_json(files)

@@ -40,17 +40,17 @@ def mentions_by_drug_year(mentions: DataFrame) -> DataFrame:
 
 
 def drugs_in_both_sources(mentions: DataFrame) -> DataFrame:
-    """Drugs with trial and publication mentions, and the journals both share."""
-    counts = mentions.groupBy(*KEY).agg(
+    """Drugs with trial and publication mentions, and the journals both share.
+
+    Mentions are counted per journal first, so they are read once.
+    """
+    pubmed, trial = F.col("pubmed_mentions") > 0, F.col("trial_mentions") > 0
+    per_journal = mentions.groupBy(*KEY, "journal_title").agg(
         F.count_if(F.col("source") == "pubmed").alias("pubmed_mentions"),
         F.count_if(F.col("source") == "trial").alias("trial_mentions"))
-    both = counts.where((F.col("pubmed_mentions") > 0) & (F.col("trial_mentions") > 0))
-    shared = (mentions.select(*KEY, "journal_title", "source").distinct()
-              .groupBy(*KEY, "journal_title").agg(F.count(F.lit(1)).alias("_sources"))
-              .where(F.col("_sources") == 2)
-              .groupBy(*KEY).agg(F.count(F.lit(1)).alias("shared_journals")))
-    out = (both.join(shared, KEY, "left")
-           .withColumn("shared_journals", F.coalesce("shared_journals", F.lit(0)).cast("long")))
+    out = per_journal.groupBy(*KEY).agg(
+        F.sum("pubmed_mentions").alias("pubmed_mentions"), F.sum("trial_mentions").alias("trial_mentions"),
+        F.count_if(pubmed & trial).alias("shared_journals")).where(pubmed & trial)
     return _named(out).select("drug_name", "drug_atc_code", "pubmed_mentions",
                               "trial_mentions", "shared_journals")
 

@@ -66,6 +66,12 @@ def test_keys_grow_with_the_names(spark, monkeypatch):
     assert used == [[3, 4, 8, 12]]
 
 
+def test_drugs_of_both_sources_read_mentions_once(spark):
+    both = drugs.drugs_in_both_sources(_made_up_mentions(spark))
+    assert [tuple(r) for r in both.collect()] == [("X", "A", 2, 1, 1)]
+    assert _plan(both).count("Relation [") == 1
+
+
 def test_rows_of_a_valid_file_do_not_repeat_its_text(spark):
     files = spark.createDataFrame([("p", '[{"id": "1"}, {"id": "2"}]'), ("q", "[")], "path string, content string")
     classified = ingest.classify_json(files)

@@ -72,6 +72,13 @@ def test_drugs_of_both_sources_read_mentions_once(spark):
     assert _plan(both).count("Relation [") == 1
 
 
+def test_unnested_graph_reads_it_once(spark):
+    flat = graph.graph_articles_flat(written(graph.build_graph(_made_up_mentions(spark)), "made-up-graph"))
+    assert sorted((r.source, r.drug_name, r.pos, r.id) for r in flat.collect()) == [
+        ("pubmed", "X", 1, "2"), ("pubmed", "X", 2, "3"), ("trial", "X", 1, "1"), ("trial", "Y", 1, "1")]
+    assert _plan(flat).count("Relation [") == 1
+
+
 def test_rows_of_a_valid_file_do_not_repeat_its_text(spark):
     files = spark.createDataFrame([("p", '[{"id": "1"}, {"id": "2"}]'), ("q", "[")], "path string, content string")
     classified = ingest.classify_json(files)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mentiongraph.session import written
+
 #: Least gain in log-likelihood for a month to begin a new level.
 MIN_GAIN = 10.0
 #: Gains closer than this are equal.
@@ -47,9 +49,11 @@ def mention_shifts(mentions: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame
 
     Series run over all months between the first and last mention of any drug, so a drug's
     counts fit in a row however often it is mentioned.  Mentions without a date don't count.
+    They are counted once and the counts written, as the first and last month are needed first.
     """
     month = (F.year("date") * 12 + F.month("date") - 1).alias("month")
     monthly = mentions.where(F.col("date").isNotNull()).groupBy("drug", "atccode", month).agg(F.count(F.lit(1)).alias("n"))
+    monthly = written(monthly, "monthly-mentions")
     first, last = monthly.agg(F.min("month"), F.max("month")).first()
     first, months = first or 0, (last or 0) - (first or 0) + 1
 

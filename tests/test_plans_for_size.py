@@ -79,6 +79,10 @@ def test_unnested_graph_reads_it_once(spark):
     assert _plan(flat).count("Relation [") == 1
 
 
+def test_shifts_count_mentions_once(spark):
+    assert all("monthly-mentions" in f for f in trends.mention_shifts(_made_up_mentions(spark)).inputFiles())
+
+
 def test_rows_of_a_valid_file_do_not_repeat_its_text(spark):
     files = spark.createDataFrame([("p", '[{"id": "1"}, {"id": "2"}]'), ("q", "[")], "path string, content string")
     classified = ingest.classify_json(files)

@@ -89,3 +89,9 @@ def test_rows_of_a_valid_file_do_not_repeat_its_text(spark):
     assert "content" not in classified.columns
     kept = ingest.outcomes(classified, ["id"])
     assert sorted(map(tuple, kept.collect()), key=str) == [("1", None, None, "accepted"), ("2", None, None, "accepted"), (None, "invalid_json", "[", "rejected")]
+
+
+def test_texts_to_pack_are_dealt_out_by_path(spark):
+    texts = spark.createDataFrame([("s", "p", "text")], "source string, path string, content string")
+    plan = compaction._listed(texts, texts.drop("content"))._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan

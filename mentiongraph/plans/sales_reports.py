@@ -10,12 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentiongraph.operators.sales import MONEY, amount, sales_with_product_type
-from mentiongraph.session import written
+from mentiongraph.session import stored_bytes, written
 from mentiongraph.sources import sinks
 
 DAILY, CLIENTS, SUMMARY = "daily_revenue", "client_revenue_all_types", "sales_summary"
 
 
+#: Stored bytes behind one task that counts per client, some hundred thousand rows.
+TASK_BYTES = 4 << 20
+
+
+def _dealt(rows: DataFrame, *by: str) -> DataFrame:
+    """``rows`` in as many parts as their size asks for.
+
+    Nearly every row has a group of its own when clients are counted, so a task that read a
+    large part of the table would hold all of that part's groups.
+    """
+    parts = -(-stored_bytes(rows) // TASK_BYTES)
+    return rows.repartition(parts, *by) if parts > rows.sparkSession.sparkContext.defaultParallelism else rows
+
+
 def daily_revenue_all_years(sales: DataFrame) -> DataFrame:
     """Revenue per day with its year, in date order, the day written dd/MM/yyyy."""
     per_day = sales.where(F.col("date").isNotNull()).groupBy("date").agg(F.sum(amount()).cast(MONEY).alias("ventes"))
@@ -29,7 +43,7 @@ def client_months(sales: DataFrame, products: DataFrame) -> DataFrame:
     With ``all_types`` every sale counts once, whatever its product.  Without it, a sale
     counts for each nomenclature row of its product, and not at all if there is none.
     """
-    dated = sales.where(F.col("date").isNotNull())
+    dated = _dealt(sales, "client_id", "date").where(F.col("date").isNotNull())
     every = dated.select("date", "client_id", F.lit(True).alias("all_types"),
                          F.lit(None).cast("string").alias("product_type"), amount().cast("decimal(23,2)").alias("amount"))
     typed = sales_with_product_type(dated, products).select(
@@ -67,7 +81,7 @@ def refresh_sales_reports(spark: SparkSession, sales: DataFrame, products: DataF
     Each table is replaced from the inputs alone, so a run that was stopped is simply
     run again.  Sales without a date are left out.
     """
-    months = written(client_months(sales, products), "client-months")
+    months = _dealt(written(client_months(sales, products), "client-months"), "client_id", "month")
     sinks.overwrite_table(daily_revenue_all_years(sales), out_root, DAILY)
     sinks.overwrite_table(client_revenue_all_years(months), out_root, CLIENTS)
     summary = sales_summary(months)

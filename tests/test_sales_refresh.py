@@ -60,3 +60,12 @@ def test_forecast_beats_last_year(spark, small_dir):
     miss = sum(abs(actual.get(r.date, 0) - r.forecast) for r in forecast)
     last_year = sum(abs(actual.get(r.date, 0) - actual.get(r.date - dt.timedelta(364), 0)) for r in forecast)
     assert miss < 0.8 * last_year
+
+
+def test_large_sales_are_counted_in_more_parts(spark, small_dir, tmp_path, monkeypatch):
+    found = [sales_reports.refresh_sales_reports(spark, raw.sales(spark, small_dir), raw.products(spark, small_dir), str(tmp_path / "one"))]
+    monkeypatch.setattr(sales_reports, "TASK_BYTES", 500)
+    table = raw.sales(spark, small_dir)
+    assert sales_reports._dealt(table, "client_id").rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+    found.append(sales_reports.refresh_sales_reports(spark, table, raw.products(spark, small_dir), str(tmp_path / "more")))
+    assert sorted(map(str, found[0].collect())) == sorted(map(str, found[1].collect()))

@@ -46,8 +46,9 @@ SEPARATOR = "\x01"
 WORD_END = "</w>"  # how the vocabulary marks the last token of a word
 #: A comma or stop between a letter and a space always has a token of its own.
 LAST_MARK = r"(\pL)([.,])( |$)"
-CHUNK_CHARS = 1 << 22
-CACHED_WORDS = 1_000_000  # about 250 MB in each Python worker
+CHUNK_CHARS = 1 << 20
+CACHED_WORDS = 200_000  # about 50 MB in each Python worker, which keeps them between tasks
+SENT_BYTES = 1 << 23  # pieces go back to Spark whenever their tokens take this much
 
 PIECE_FIELDS = [
     T.StructField("doc_id", T.LongType()), T.StructField("piece", T.IntegerType()),
@@ -166,13 +167,17 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: i
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = _word_tokens(shared.value)
         for batch in batches:
-            out = []
+            out, held = [], 0
             for doc_id, ids in zip(batch["doc_id"], words.of_each(batch["text"])):
                 ids += END_OF_DOCUMENT
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     out.append((doc_id, k, at // 4, len(part) // 4, zlib.crc32(part))
                                + ((part,) if with_tokens else ()))
+                held += len(ids)
+                if held >= SENT_BYTES:
+                    yield pd.DataFrame(out, columns=names)
+                    out, held = [], 0
             yield pd.DataFrame(out, columns=names)
 
     schema = T.StructType(PIECE_FIELDS + [TOKENS_FIELD] * with_tokens)

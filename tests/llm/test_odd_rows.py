@@ -105,3 +105,11 @@ def test_filtering_stages_keep_columns_of_any_name(spark, tmp_path):
     for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_repeated_passages):
         docs = stage(spark, docs, str(tmp_path))
     assert rows_of(docs, *docs.columns) == [(1, A, "kept", 7.0), (2, B, "kept", 8.0)]
+
+
+def test_few_words_are_kept_between_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE), encoding="utf-8") as f:
+        words = packing._WordTokens(f.read())
+    for k in range(3):
+        words.of([" ".join(f"{k}x{i}" for i in range(150_000))])
+    assert len(words) <= 300_000

@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
+
 from mentiongraph.functions.jsonfix import json_array_elements
 from mentiongraph.operators import drugs, graph, ingest, mentions, names, trends
 from mentiongraph.plans import compaction
-from mentiongraph.schemas import MENTIONS
+from mentiongraph.schemas import DRUG_MENTION, MENTIONS
 from mentiongraph.session import written
 from mentiongraph.sources import raw, sinks
 
@@ -79,6 +81,28 @@ def test_unnested_graph_reads_it_once(spark):
     assert _plan(flat).count("Relation [") == 1
 
 
+def test_written_graph_is_packed_as_a_stream(spark, tmp_path):
+    sinks.overwrite_table(graph.build_graph(_made_up_mentions(spark)), str(tmp_path), "graph", DRUG_MENTION)
+    files = list((tmp_path / "graph").glob("*.parquet"))
+    groups = [m.row_group(k) for m in map(pq.read_metadata, files) for k in range(m.num_row_groups)]
+    assert {g.column(k).compression for g in groups for k in range(g.num_columns)} == {"ZSTD"}
+
+
+def test_drugs_are_told_apart_across_batches(spark):
+    drugs_listed = [("X", None), ("X", "A"), ("X", "B"), ("Y", "B"), ("Z", None)]
+    rows = [(s, d, a, None, None, "t", str(k)) for d, a in drugs_listed for s in ("trial", "pubmed") for k in range(3)]
+    mentions_made_up = spark.createDataFrame(rows, MENTIONS)
+    built = graph.build_graph(mentions_made_up.coalesce(1))
+    assert "Window" not in _plan(built)  # it would hold all mentions of a drug once more
+    for size in ("1", "2", "4", "7", "10000"):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+        try:
+            found = [(r.drug_name, r.drug_atc_code, *([a.id for a in x] for x in r[3:])) for r in built.collect()]
+        finally:
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        assert sorted(found, key=str) == sorted(((*d, ["0", "1", "2"], ["0", "1", "2"]) for d in drugs_listed), key=str)
+
+
 def test_shifts_count_mentions_once(spark):
     assert all("monthly-mentions" in f for f in trends.mention_shifts(_made_up_mentions(spark)).inputFiles())
 

@@ -3,12 +3,13 @@
 import datetime as dt
 
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from mentiongraph.functions.jsonfix import json_array_elements
 from mentiongraph.operators import drugs, graph, ingest, mentions, names, trends
 from mentiongraph.plans import compaction
 from mentiongraph.schemas import DRUG_MENTION, MENTIONS
-from mentiongraph.session import written
+from mentiongraph.session import LONG_ROWS, written
 from mentiongraph.sources import raw, sinks
 
 
@@ -88,6 +89,31 @@ def test_written_graph_is_packed_as_a_stream(spark, tmp_path):
     assert {g.column(k).compression for g in groups for k in range(g.num_columns)} == {"ZSTD"}
 
 
+def test_catalog_table_takes_long_arrays_as_they_are(spark, tmp_path, monkeypatch):
+    inserted, insert = [], DataFrameWriter.insertInto
+    monkeypatch.setattr(DataFrameWriter, "insertInto", lambda self, *a, **k: inserted.append(self._df.count()) or insert(self, *a, **k))
+    built = graph.build_graph(_made_up_mentions(spark))
+    spark.catalog.createTable("graph_as_it_is", str(tmp_path / "graph"), "parquet", DRUG_MENTION, **LONG_ROWS)
+    spark.sql("CREATE TABLE graph_in_orc (journals array<string>, drug_name varchar(9)) USING orc LOCATION "
+              f"'{tmp_path / 'orc'}'")
+    spark.sql(f"CREATE TABLE graph_by_size (a array<struct<n: int>>, k int) USING orc LOCATION '{tmp_path / 'size'}'")
+    try:
+        for _ in range(2):  # the second time replaces the rows of the first
+            sinks.overwrite_table(built, None, "graph_as_it_is", DRUG_MENTION)
+            sinks.overwrite_table(spark.sql("SELECT 2 AS k, array(named_struct('n', 1)) AS a"), None, "graph_by_size")
+        assert inserted == [0, 0, 0, 0]  # an insert would build the arrays anew
+        found = spark.table("graph_as_it_is")
+        assert sorted(map(str, found.collect())) == sorted(map(str, built.collect()))
+        assert all(".zstd." in f for f in found.inputFiles())
+        assert [r.asDict(True) for r in spark.table("graph_by_size").collect()] == [{"a": [{"n": 1}], "k": 2}]
+        # Other types than the declared ones are still converted.
+        sinks.overwrite_table(spark.sql("SELECT 'X' AS drug_name, array(1) AS journals"), None, "graph_in_orc")
+        assert [tuple(r) for r in spark.table("graph_in_orc").collect()] == [(["1"], "X")]
+    finally:
+        for name in ("graph_as_it_is", "graph_in_orc", "graph_by_size"):
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def test_drugs_are_told_apart_across_batches(spark):
     drugs_listed = [("X", None), ("X", "A"), ("X", "B"), ("Y", "B"), ("Z", None)]
     rows = [(s, d, a, None, None, "t", str(k)) for d, a in drugs_listed for s in ("trial", "pubmed") for k in range(3)]

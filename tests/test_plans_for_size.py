@@ -1,14 +1,18 @@
 """Choices that depend on the size of the input."""
 
 import datetime as dt
+import os
+from itertools import chain
+from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrameWriter
 
 from mentiongraph.functions.jsonfix import json_array_elements
 from mentiongraph.operators import drugs, graph, ingest, mentions, names, trends
 from mentiongraph.plans import compaction
-from mentiongraph.schemas import DRUG_MENTION, MENTIONS
+from mentiongraph.schemas import ARTICLE_COLUMNS, DRUG_MENTION, MENTIONS
 from mentiongraph.session import LONG_ROWS, written
 from mentiongraph.sources import raw, sinks
 
@@ -129,6 +133,22 @@ def test_drugs_are_told_apart_across_batches(spark):
         assert sorted(found, key=str) == sorted(((*d, ["0", "1", "2"], ["0", "1", "2"]) for d in drugs_listed), key=str)
 
 
+def test_grouped_mentions_leave_no_memory_behind():
+    def resident():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    def mentions_of(drug, batches):  # made up: one title, repeated
+        values = ("A", drug, "trial", "2020-01-01", "J", "title " * 30, "1")
+        for _ in range(batches):
+            yield pa.RecordBatch.from_arrays([pa.repeat(v, 10_000) for v in values], [*graph.DRUG_KEY, "source", "date", *ARTICLE_COLUMNS[1:]])
+
+    rows = graph._gather_drugs([])(chain(mentions_of("X", 100), mentions_of("Y", 1)))
+    assert [len(r["clinical_trials_articles"][0]) for r in rows] == [1_000_000, 10_000]
+    left = resident()
+    pa.default_memory_pool().release_unused()
+    assert left - resident() < 50 << 20
+
+
 def test_shifts_count_mentions_once(spark):
     assert all("monthly-mentions" in f for f in trends.mention_shifts(_made_up_mentions(spark)).inputFiles())
 
